@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is ever broadcast on our own initiative.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark `df` for broadcast only after checking that it holds at most `max_rows` rows.
+
+    The check reads at most `max_rows + 1` rows.  A larger side is returned unmarked,
+    so the planner falls back to a shuffle join (and AQE may still broadcast it)."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
