@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.operators import reports, staging, star
+from hearth.operators import audits, dashboard, reports, staging, star
 from hearth.plans.marts import Star, build_star
 from hearth.session import pin_utc, run_folder
+from hearth.sources.lake import lake_snapshot_as_of as lake_snapshot
 from hearth.sources.lake import read_lake, state_lookup as read_states
 from hearth.sources.tables import replace_table
 
@@ -130,3 +131,136 @@ def average_report_1w(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+
+
+# Dashboard -------------------------------------------------------------------------
+
+def state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five measures averaged over all metros and weeks of each state."""
+    return dashboard.state_summary(average_report_frame(spark, tables_dir))
+
+
+def top_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten leading states by average sale price."""
+    return dashboard.top_states(state_summary(spark, tables_dir), 10)
+
+
+def top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten leading metros nationwide by average sale price."""
+    return dashboard.top_regions(average_report_frame(spark, tables_dir), 10)
+
+
+def top_regions_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three leading metros of each state by average sale price."""
+    return dashboard.top_regions_by_state(average_report_frame(spark, tables_dir), 3)
+
+
+def weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """National weekly series of the five measures."""
+    return dashboard.weekly_trend(average_report_frame(spark, tables_dir))
+
+
+def weekly_trend_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly series of the five measures per state."""
+    return dashboard.weekly_trend(average_report_frame(spark, tables_dir), by=["state_name"]).select(
+        "state_name", "period_begin", "metros", *dashboard.MEASURES
+    )
+
+
+def top_states_by_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five leading states on each measure."""
+    return dashboard.top_states_by_measure(state_summary(spark, tables_dir), 5)
+
+
+def top_regions_by_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten leading metros on each measure."""
+    return dashboard.top_regions_by_measure(average_report_frame(spark, tables_dir), 10)
+
+
+def filter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drill-down: all metros of the most reported state, weeks starting in 2025."""
+    report = average_report_frame(spark, tables_dir)
+    return dashboard.filter_report(report, dashboard.busiest_state(report), "2025-01-01", "2026-01-01")
+
+
+def compare_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most reported metros side by side on average sale price."""
+    report = average_report_frame(spark, tables_dir)
+    return dashboard.compare_regions(report, dashboard.most_reported_metros(report, 3), 3)
+
+
+def trend_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rise or fall of each metro's average sale price since its previous week."""
+    return dashboard.trend_direction(average_report_frame(spark, tables_dir))
+
+
+def state_rank_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States ranked every week by the mean sale price of their metros."""
+    return dashboard.state_rank_by_week(average_report_frame(spark, tables_dir))
+
+
+def rolling_4w_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each metro's average sale price smoothed over a trailing four-week window."""
+    return dashboard.rolling_trend(average_report_frame(spark, tables_dir), days=21)
+
+
+def price_trend_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each metro's long-run price trend as a least-squares slope per year."""
+    return dashboard.price_trend_slope(average_report_frame(spark, tables_dir))
+
+
+# Lake audits -----------------------------------------------------------------------
+
+def lake_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, regions, newest period and newest load per region type and window length."""
+    return audits.lake_freshness(lake_of(spark, tables_dir))
+
+
+def month_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, regions and period range per month partition of the consolidated table."""
+    return audits.month_partition_counts(lake_of(spark, tables_dir))
+
+
+def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks missing inside each region's weekly series."""
+    return audits.coverage_gaps(lake_of(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows loaded after the first load of their period."""
+    return audits.late_arrivals(lake_of(spark, tables_dir))
+
+
+def null_key_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows with a missing key part, which every load appends again."""
+    return audits.null_key_rows(lake_of(spark, tables_dir))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows repeated identically in every column."""
+    return audits.exact_duplicates(lake_of(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL and NaN counts of every lake column."""
+    return audits.null_profile(lake_of(spark, tables_dir))
+
+
+def lake_snapshot_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake as it stood at 2026-02-05 00:00 UTC, from each row's load time."""
+    return lake_snapshot(lake_of(spark, tables_dir), "2026-02-05 00:00:00")
+
+
+def unknown_state_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed state codes missing from the state lookup."""
+    return audits.unknown_state_codes(lake_of(spark, tables_dir), states_of(spark, tables_dir))
+
+
+def unique_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surrogate ids shared by several fact rows."""
+    return audits.unique_id_collisions(star_of(spark, tables_dir).fact)
+
+
+def region_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region ids known under more than one name."""
+    return audits.region_name_changes(star_of(spark, tables_dir).dim_region)
