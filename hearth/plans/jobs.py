@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearth.operators import audits, dashboard, reports, staging, star
+from hearth.operators import audits, dashboard, ingest, reports, staging, star
+from hearth.sources import feed
 from hearth.plans.marts import Star, build_star
 from hearth.session import pin_utc, run_folder
 from hearth.sources.lake import lake_snapshot_as_of as lake_snapshot
@@ -264,3 +265,66 @@ def unique_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region ids known under more than one name."""
     return audits.region_name_changes(star_of(spark, tables_dir).dim_region)
+
+
+# Landed feed and the insert-only load ------------------------------------------------
+
+def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pin_utc(spark)
+    return spark.read.parquet(f"{tables_dir}/feed_lines.parquet")
+
+
+def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed lines parsed by position into the 40 typed feed columns."""
+    return feed.read_feed(lines_of(spark, tables_dir))
+
+
+def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed landed lines with their reason, written apart as a quarantine table."""
+    return _stored(feed.feed_rejects(lines_of(spark, tables_dir)), "feed_rejects")
+
+
+def read_feed_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed lines parsed strictly: raises FeedFormatError if any line is malformed."""
+    return feed.read_feed_strict(lines_of(spark, tables_dir))
+
+
+def header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed file's header checked against the feed layout."""
+    return feed.header_check(lines_of(spark, tables_dir))
+
+
+def new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows whose key is not yet stored (plain equality)."""
+    return ingest.new_records(feed.read_feed(lines_of(spark, tables_dir)), lake_of(spark, tables_dir))
+
+
+def new_records_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows whose key is not yet stored, NULL key parts matching NULL."""
+    return ingest.new_records(
+        feed.read_feed(lines_of(spark, tables_dir)), lake_of(spark, tables_dir), null_safe=True
+    )
+
+
+def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed landed rows with the file name and landing time that order the load."""
+    return feed.read_feed(lines_of(spark, tables_dir), keep=("file_name", "landed_at"))
+
+
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, rows extracted and rows the insert-only load would append."""
+    incoming = landed_rows(spark, tables_dir)
+    appended = ingest.appended_rows(incoming, lake_of(spark, tables_dir))
+    return ingest.load_counts(incoming, appended)
+
+
+def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First load: creates a new lake in a run folder from the landed files."""
+    lake_path = f"{run_folder(spark, 'initial_load')}/lake"
+    appended, _ = ingest.ingest(spark, lines_of(spark, tables_dir), lake_path)
+    return appended
+
+
+def revised_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows that revise stored rows of the same key, with the changed metrics."""
+    return ingest.revised_rows(feed.read_feed(lines_of(spark, tables_dir)), lake_of(spark, tables_dir))
