@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from hearth.schema import FEED_COLUMNS, FEED_KEY, FEED_METRICS, FEED_SCHEMA
 from hearth.sources.feed import read_feed
 from hearth.sources.lake import read_lake_if_present
+from hearth.sources.tables import replace_table
 
 
 def _has_null_key() -> Column:
@@ -85,23 +86,34 @@ def load_counts(incoming: DataFrame, appended: DataFrame) -> DataFrame:
 APPENDED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("file_name", T.StringType(), True)])
 
 
-def ingest(spark: SparkSession, lines: DataFrame, lake_path: str, null_safe: bool = False):
+def ingest(spark: SparkSession, lines: DataFrame, lake_path: str, null_safe: bool = False,
+           load_id: str | None = None):
     """Append landed feed rows with unseen keys to the lake at `lake_path`.
 
     Returns `(appended, counts)`: the appended rows read back (40 feed columns and
     `file_name`) and rows extracted and new per file.  Only a missing lake means a
     first load; an unreadable lake fails the write and nothing is appended.  The new
-    rows go to one new load folder inside the lake, one sub-folder per source file,
-    committed by a single write; a rerun appends no stored non-NULL key again."""
-    lake = read_lake_if_present(spark, lake_path)
+    rows go to one folder `loads/load=<id>` inside the lake, one sub-folder per source file,
+    committed by a single write, so a rerun appends no stored non-NULL key again.
+
+    With a `load_id` the load folder is named by it: running the same load again
+    (say, a stream batch replayed after a failure) ignores and replaces that folder's
+    earlier output instead of adding to it."""
+    if load_id is None:
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+        load_dir = f"{lake_path.rstrip('/')}/loads/load={stamp}-{uuid.uuid4().hex[:8]}"
+        mode = "errorifexists"
+        lake = read_lake_if_present(spark, lake_path)
+    else:
+        load_dir = f"{lake_path.rstrip('/')}/loads/load={load_id}"
+        lake = read_lake_if_present(spark, lake_path, skip_folder=f"load={load_id}")
+        mode = "overwrite"
     incoming = read_feed(lines, keep=("file_name", "landed_at"))
     appended = appended_rows(incoming, lake, null_safe)
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    load_dir = f"{lake_path.rstrip('/')}/load-{stamp}-{uuid.uuid4().hex[:8]}"
     (
         appended.select(*FEED_COLUMNS, "file_name")
         .repartition("file_name")
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .partitionBy("file_name")
         .parquet(load_dir)
     )
@@ -110,6 +122,13 @@ def ingest(spark: SparkSession, lines: DataFrame, lake_path: str, null_safe: boo
     return written, counts
 
 
+def read_loads(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Every row appended by loads into the lake at `lake_path`, with its source file."""
+    return spark.read.schema(APPENDED_SCHEMA).parquet(f"{lake_path.rstrip('/')}/loads").select(
+        *FEED_COLUMNS, "file_name"
+    )
+
+
 def revised_rows(incoming: DataFrame, lake: DataFrame) -> DataFrame:
     """Incoming rows with a complete key that is stored, listing the metric columns whose
     value differs from at least one stored row with that key (NULL equals NULL)."""
@@ -171,3 +190,14 @@ def merged_lake(lake: DataFrame, incoming: DataFrame) -> DataFrame:
     w = Window.partitionBy(*FEED_KEY).orderBy(*order)
     winners = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     return winners.select(*FEED_COLUMNS).unionByName(keyless.select(*FEED_COLUMNS))
+
+
+def upsert_lake(spark: SparkSession, lines: DataFrame, lake_path: str) -> DataFrame:
+    """Merge landed feed lines into the lake at `lake_path` so each key holds its newest
+    version, and return the new lake.
+
+    The merged rows are written beside the lake and swapped in only once complete."""
+    incoming = read_feed(lines, keep=("file_name", "landed_at", "line_number"))
+    merged = merged_lake(read_lake_if_present(spark, lake_path), incoming)
+    replace_table(merged, lake_path)
+    return read_lake_if_present(spark, lake_path)

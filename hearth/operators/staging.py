@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.columns import place_name, state_code, to_decimal, utc_wall_clock
-from hearth.operators.joins import broadcast_if_small
 from hearth.schema import (
     CLEAN_COLUMNS,
     CLEAN_KEY,
@@ -61,9 +60,8 @@ def enriched(staged: DataFrame, states: DataFrame) -> DataFrame:
 
     Keeps rows with listings, splits the name, attaches the state's name, region and
     division by exact code (NULL when unknown) and drops names without a state code."""
-    lookup = broadcast_if_small(
-        states.select("state_code_id", "state_name", "region", "division")
-    )
+    # The lookup is tiny; the planner broadcasts it after checking its size on disk.
+    lookup = states.select("state_code_id", "state_name", "region", "division")
     rows = parse_region(staged.where(F.col("active_listings").isNotNull())).where(
         F.col("state_code").isNotNull()
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.columns import surrogate_key
-from hearth.operators.joins import broadcast_if_small
 from hearth.schema import FACT_COLUMNS
 
 # Parts of the fact's surrogate id; windows that start together share it.
@@ -45,10 +44,12 @@ def star_join(
 
     A fact row gets one output row per matching combination, so an id known under
     two names appears under both.  Dimensions are broadcast only when their size has
-    been checked; otherwise the join shuffles."""
-    t = broadcast_if_small(region_types).alias("t")
-    r = broadcast_if_small(regions).alias("r")
-    s = broadcast_if_small(states.select("state_code", "state_name")).alias("s")
+    been measured: adaptive execution sees each dimension's size once its distinct
+    stage has run and switches to a broadcast join only below the broadcast
+    threshold; a larger dimension stays a shuffle join."""
+    t = region_types.alias("t")
+    r = regions.alias("r")
+    s = states.select("state_code", "state_name").alias("s")
     f = fact_rows.alias("f")
     return (
         f.join(t, F.col("f.region_type_id") == F.col("t.region_type_id"), "left")

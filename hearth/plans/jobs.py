@@ -7,9 +7,12 @@ checkpoint folder (`spark.checkpoint.dir`) and return it read back."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearth.operators import audits, dashboard, ingest, reports, staging, star
+from hearth.operators import analytics, audits, dashboard, ingest, models, reports, staging, star
 from hearth.sources import feed
+from hearth.sources import lake as lake_tables
+from hearth.plans import refresh
 from hearth.plans.marts import Star, build_star
 from hearth.session import pin_utc, run_folder
 from hearth.sources.lake import lake_snapshot_as_of as lake_snapshot
@@ -43,7 +46,7 @@ def state_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return states_of(spark, tables_dir)
 
 
-def read_lake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stored_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored lake with the fixed feed schema imposed."""
     return lake_of(spark, tables_dir)
 
@@ -328,3 +331,92 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revised_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows that revise stored rows of the same key, with the changed metrics."""
     return ingest.revised_rows(feed.read_feed(lines_of(spark, tables_dir)), lake_of(spark, tables_dir))
+
+
+# Consolidated table ----------------------------------------------------------------
+
+def publish_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake published as the consolidated table in a run folder: replaced in full,
+    partitioned by month, clustered by region name.  Returned with `period_month`."""
+    target = f"{run_folder(spark, 'consolidated')}/consolidated"
+    return lake_tables.publish_consolidated(lake_of(spark, tables_dir), target)
+
+
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly report rows that the pending load adds, removes or changes."""
+    before, after = refresh.report_after_load(
+        lake_of(spark, tables_dir), landed_rows(spark, tables_dir), states_of(spark, tables_dir)
+    )
+    return refresh.report_changes(before, after)
+
+
+# Analytics -------------------------------------------------------------------------
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of weekly metro sale prices per state."""
+    return analytics.approx_price_quantiles(clean(spark, tables_dir))
+
+
+def approx_distinct_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct regions reporting each week."""
+    return analytics.approx_distinct_regions(clean(spark, tables_dir))
+
+
+def listing_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly sale prices more than three deviations from their region's mean."""
+    return analytics.listing_anomalies(clean(spark, tables_dir))
+
+
+def yoy_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported year-over-year price changes that disagree with the rows a year earlier."""
+    return analytics.yoy_check(clean(spark, tables_dir))
+
+
+def state_region_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly metro prices rolled up through state, division, region and country."""
+    return analytics.state_region_rollup(clean(spark, tables_dir))
+
+
+def region_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region ids linked through shared place names within a state."""
+    return analytics.region_identity_groups(clean(spark, tables_dir))
+
+
+def metro_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metros segmented into four market types by k-means."""
+    return models.metro_clusters(clean(spark, tables_dir))
+
+
+def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each metro's weekly average sale price forecast four weeks ahead."""
+    return models.price_forecast(average_report_frame(spark, tables_dir))
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts at every stage from lake to reports, computed in one job."""
+    lake = lake_of(spark, tables_dir)
+    model = star_of(spark, tables_dir)
+    staged = staging.standardize(lake)
+    with_listings = staged.where("active_listings IS NOT NULL")
+    joined = model.joined()
+    stages = [
+        ("lake", lake),
+        ("staged", staged),
+        ("with_listings", with_listings),
+        ("with_state", staging.parse_region(with_listings).where("state_code IS NOT NULL")),
+        ("cleaned", model.clean),
+        ("fact", model.fact),
+        ("distinct_unique_id", model.fact.select("unique_id").distinct()),
+        ("regions", model.dim_region),
+        ("region_types", model.dim_region_type),
+        ("states", model.dim_state),
+        ("peak_1w", reports.peak_report(joined, "1 weeks")),
+        ("peak_4w", reports.peak_report(joined, "4 weeks")),
+        ("peak_12w", reports.peak_report(joined, "12 weeks")),
+        ("average_1w", reports.average_report(joined, "1 weeks")),
+    ]
+    counted = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages]
+    out = counted[0]
+    for df in counted[1:]:
+        out = out.unionByName(df)
+    return out

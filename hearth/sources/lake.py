@@ -12,24 +12,23 @@ from hearth.schema import FEED_COLUMNS, FEED_SCHEMA, STATES_SCHEMA
 from hearth.sources.tables import folder_bytes, replace_table
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, skip_folder: str | None = None) -> DataFrame:
     """Read the lake with the fixed 40-column feed schema imposed on the files.
 
-    Files in sub-folders (one per load) are included; values are unchanged, NaN stays NaN."""
-    return (
-        spark.read.schema(FEED_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .parquet(path)
-        .select(*FEED_COLUMNS)
-    )
+    Files in sub-folders (one per load) are included, except those under a folder
+    named `skip_folder`; values are unchanged and NaN stays NaN."""
+    rows = spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    if skip_folder:
+        rows = rows.where(~F.col("_metadata.file_path").contains(f"/{skip_folder}/"))
+    return rows.select(*FEED_COLUMNS)
 
 
-def read_lake_if_present(spark: SparkSession, path: str) -> DataFrame:
+def read_lake_if_present(spark: SparkSession, path: str, skip_folder: str | None = None) -> DataFrame:
     """The lake, or no rows when the folder does not exist yet (the first load).
 
     Only a missing path counts as a first load; any other failure is raised."""
     try:
-        return read_lake(spark, path)
+        return read_lake(spark, path, skip_folder)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], FEED_SCHEMA)
