@@ -5,17 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-import os
-
 import duckdb
 
 TABLES = ["market_history", "states", "feed_lines"]
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
