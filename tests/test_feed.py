@@ -98,7 +98,12 @@ def _same(a, b):
 
 
 # Made-up feed lines for the test, covering quoting and malformed cells.
-_GOOD = "\t".join(["2024-01-01", "2024-01-07", '"metro"', "2", '"A, CA metro area"', "101", '"1 weeks"'] + ["1.5"] * 32 + ["2024-01-10 12:34:56.789 Z"])
+_METRIC_TEXT = ["7" if c in INTEGER_COLUMNS else "1.5" for c in FEED_COLUMNS[7:39]]
+_GOOD = "\t".join(
+    ["2024-01-01", "2024-01-07", '"metro"', "2", '"A, CA metro area"', "101", '"1 weeks"']
+    + _METRIC_TEXT
+    + ["2024-01-10 12:34:56.789 Z"]
+)
 HAND_MADE = [
     (1, "PERIOD_BEGIN\tPERIOD_END"),
     (2, _GOOD),
