@@ -13,16 +13,16 @@ from hearth.operators import analytics, audits, dashboard, ingest, models, repor
 from hearth.sources import feed
 from hearth.sources import lake as lake_tables
 from hearth.plans import refresh
-from hearth.plans.marts import Star, build_star
+from hearth.plans.marts import Star, checkpointed_star
 from hearth.session import pin_utc, run_folder
 from hearth.sources.lake import lake_snapshot_as_of as lake_snapshot
-from hearth.sources.lake import read_lake, state_lookup as read_states
+from hearth.sources.lake import read_lake, spread, state_lookup as read_states
 from hearth.sources.tables import replace_table
 
 
 def lake_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
-    return read_lake(spark, f"{tables_dir}/market_history.parquet")
+    return spread(read_lake(spark, f"{tables_dir}/market_history.parquet"))
 
 
 def states_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def states_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_of(spark: SparkSession, tables_dir: str) -> Star:
-    return build_star(lake_of(spark, tables_dir), states_of(spark, tables_dir))
+    return checkpointed_star(lake_of(spark, tables_dir), states_of(spark, tables_dir))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -274,7 +274,7 @@ def region_name_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     pin_utc(spark)
-    return spark.read.parquet(f"{tables_dir}/feed_lines.parquet")
+    return spread(spark.read.parquet(f"{tables_dir}/feed_lines.parquet"))
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,11 @@ class Star:
 
 def build_star(lake: DataFrame, states: DataFrame) -> Star:
     """Define the star schema over a lake without running anything."""
-    cleaned = clean(standardize(lake), states)
+    return star_from_clean(clean(standardize(lake), states))
+
+
+def star_from_clean(cleaned: DataFrame) -> Star:
+    """The fact and dimensions over an already cleaned table."""
     return Star(
         clean=cleaned,
         fact=star.fact(cleaned),
@@ -38,18 +42,25 @@ def build_star(lake: DataFrame, states: DataFrame) -> Star:
     )
 
 
+def checkpointed_star(lake: DataFrame, states: DataFrame) -> Star:
+    """The star schema with the cleaned table computed once and checkpointed.
+
+    The fact and all three dimensions read the cleaned table, so without this the
+    deduplication would run once per branch.  The checkpoint goes to the shared
+    checkpoint folder and cuts the lineage, so a lost executor does not recompute
+    the cleaning from the lake."""
+    from hearth.session import checkpoint_root
+
+    checkpoint_root(lake.sparkSession)
+    return star_from_clean(clean(standardize(lake), states).checkpoint())
+
+
 def write_star(model: Star, root: str) -> Star:
     """Write the cleaned table, the fact and the dimensions under `root`, each replaced in full.
 
     Later steps read the written tables, so the cleaning work runs once."""
     cleaned = replace_table(model.clean, f"{root}/clean")
-    rebuilt = Star(
-        clean=cleaned,
-        fact=star.fact(cleaned),
-        dim_region=star.dim_region(cleaned),
-        dim_region_type=star.dim_region_type(cleaned),
-        dim_state=star.dim_state(cleaned),
-    )
+    rebuilt = star_from_clean(cleaned)
     return Star(
         clean=cleaned,
         fact=replace_table(rebuilt.fact, f"{root}/fact"),

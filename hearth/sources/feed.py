@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from hearth.schema import FEED_COLUMNS, INTEGER_COLUMNS, STRING_COLUMNS, TIMESTAMP_COLUMNS, feed_type
 
 # A tab followed by an even number of double quotes up to the end of the line lies
-# outside any quoted field.
-FIELD_SEPARATOR = r'\t(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# outside any quoted field.  Possessive quantifiers keep the look-ahead linear.
+FIELD_SEPARATOR = r'\t(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -29,14 +29,24 @@ class FeedFormatError(ValueError):
     """A strict read met a malformed feed line."""
 
 
+def _unbalanced(f: Column) -> Column:
+    # A piece that opens a quote it does not close: a quoted field held a tab.
+    return f.startswith('"') & ((F.length(f) == 1) | ~f.endswith('"'))
+
+
 def split_fields(line: Column) -> Column:
-    """The line's fields: split on tabs outside quotes, quotes removed, empty text as NULL."""
+    """The line's fields: split on tabs outside quotes, quotes removed, empty text as NULL.
+
+    Most lines have no tab inside quotes, so a plain split is tried first and the
+    quote-aware split runs only for lines where a piece opens a quote it does not close."""
     def clean_field(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         text = F.when(quoted, F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f)
         return F.when(text != "", text)
 
-    return F.transform(F.split(line, FIELD_SEPARATOR, -1), clean_field)
+    plain = F.split(line, "\t", -1)
+    pieces = F.when(F.exists(plain, _unbalanced), F.split(line, FIELD_SEPARATOR, -1)).otherwise(plain)
+    return F.transform(pieces, clean_field)
 
 
 def _timestamp(text: Column) -> Column:

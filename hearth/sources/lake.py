@@ -23,6 +23,18 @@ def read_lake(spark: SparkSession, path: str, skip_folder: str | None = None) ->
     return rows.select(*FEED_COLUMNS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every task slot when the scan yields fewer partitions than that.
+
+    A lake of many files already scans in parallel and is returned untouched; a
+    single large file or row group would otherwise run every later narrow step in
+    one task."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_lake_if_present(spark: SparkSession, path: str, skip_folder: str | None = None) -> DataFrame:
     """The lake, or no rows when the folder does not exist yet (the first load).
 
