@@ -33,8 +33,30 @@ def stored_keys(lake: DataFrame) -> DataFrame:
     return lake.select(*[F.col(c).alias(f"_s_{c}") for c in FEED_KEY])
 
 
+def period_window(incoming: DataFrame):
+    """Least and greatest incoming `period_end` (one small aggregate)."""
+    row = incoming.agg(F.min("period_end").alias("lo"), F.max("period_end").alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def candidate_stored(lake: DataFrame, incoming: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Stored rows that can share a key with an incoming row.
+
+    A matching key has its `period_end` inside the incoming rows' range, so only
+    that range of the lake is read; Parquet statistics skip files of older weeks,
+    which is most of an append-only lake.  NULL period ends are kept when NULLs match."""
+    lo, hi = period_window(incoming)
+    if lo is None:
+        in_range = F.lit(False)
+    else:
+        in_range = F.col("period_end").between(F.lit(lo), F.lit(hi))
+    if null_safe:
+        in_range = in_range | F.col("period_end").isNull()
+    return lake.where(in_range)
+
+
 def _unseen(incoming: DataFrame, lake: DataFrame, null_safe: bool) -> DataFrame:
-    keys = stored_keys(lake)
+    keys = stored_keys(candidate_stored(lake, incoming, null_safe))
     conds = [
         incoming[c].eqNullSafe(keys[f"_s_{c}"]) if null_safe else incoming[c] == keys[f"_s_{c}"]
         for c in FEED_KEY
@@ -134,7 +156,7 @@ def revised_rows(incoming: DataFrame, lake: DataFrame) -> DataFrame:
     value differs from at least one stored row with that key (NULL equals NULL)."""
     metrics = [name for m in FEED_METRICS for name in (m, m + "_yoy")]
     inc = incoming.where(~_has_null_key()).alias("i")
-    st = lake.select(*FEED_KEY, *metrics).alias("s")
+    st = candidate_stored(lake, incoming).select(*FEED_KEY, *metrics).alias("s")
     cond = None
     for k in FEED_KEY:
         part = F.col(f"i.{k}") == F.col(f"s.{k}")
@@ -162,24 +184,29 @@ def merged_lake(lake: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Newest `last_updated` wins (NULL lowest); ties go to incoming rows, then later
     landing, then later lines, then the first row in ascending order of all columns.
-    Rows with a NULL key part are all kept."""
-    stored = lake.select(
+    Rows with a NULL key part are all kept.  Only keys that arrive again or are
+    stored more than once take part in the ranking; every other stored row passes
+    through an anti join against those keys, which adaptive execution broadcasts when
+    they are few.  So only the four key columns of the lake are shuffled (to find its
+    repeated keys, combined on the map side), never its full rows."""
+    keyed_in = incoming.where(~_has_null_key())
+    repeated = lake.where(~_has_null_key()).groupBy(*FEED_KEY).count().where(F.col("count") > 1)
+    contested = keyed_in.select(*FEED_KEY).unionByName(repeated.select(*FEED_KEY)).distinct()
+    untouched = lake.join(contested, FEED_KEY, "left_anti").select(*FEED_COLUMNS)
+    touched = lake.join(contested, FEED_KEY, "left_semi").select(
         *FEED_COLUMNS,
         F.lit(0).alias("_from_file"),
         F.lit(None).cast("timestamp").alias("_landed_at"),
         F.lit(None).cast("string").alias("_file_name"),
         F.lit(None).cast("bigint").alias("_line_number"),
     )
-    fresh = incoming.select(
+    fresh = keyed_in.select(
         *FEED_COLUMNS,
         F.lit(1).alias("_from_file"),
         F.col("landed_at").alias("_landed_at"),
         F.col("file_name").alias("_file_name"),
         F.col("line_number").alias("_line_number"),
     )
-    rows = stored.unionByName(fresh)
-    keyless = rows.where(_has_null_key())
-    keyed = rows.where(~_has_null_key())
     order = [
         F.col("last_updated").desc_nulls_last(),
         F.col("_from_file").desc(),
@@ -188,8 +215,14 @@ def merged_lake(lake: DataFrame, incoming: DataFrame) -> DataFrame:
         F.col("_file_name").desc_nulls_last(),
     ] + [F.col(c).asc_nulls_last() for c in FEED_COLUMNS]
     w = Window.partitionBy(*FEED_KEY).orderBy(*order)
-    winners = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-    return winners.select(*FEED_COLUMNS).unionByName(keyless.select(*FEED_COLUMNS))
+    winners = (
+        touched.unionByName(fresh)
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
+        .select(*FEED_COLUMNS)
+    )
+    keyless_in = incoming.where(_has_null_key()).select(*FEED_COLUMNS)
+    return untouched.unionByName(winners).unionByName(keyless_in)
 
 
 def upsert_lake(spark: SparkSession, lines: DataFrame, lake_path: str) -> DataFrame:

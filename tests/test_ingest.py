@@ -1,5 +1,6 @@
 """The insert-only load, the merge and the streaming load against plain-Python versions."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -114,22 +115,39 @@ def test_stream_equals_batch(spark, tables):
     assert again.count() == got.count()
 
 
-def test_merge_keeps_newest_version(spark, tables):
+def _asc_nulls_last(v):
+    return (1, 0) if v is None else (0, v)
+
+
+def _desc_nulls_last(v):
+    if v is None:
+        return (1, 0)
+    if isinstance(v, (int, float)):
+        return (0, -v)
+    if isinstance(v, dt.datetime):
+        return (0, -v.timestamp())
+    return (0, tuple(-ord(ch) for ch in v) + (1,))
+
+
+def test_merge_matches_plain_python(spark, tables):
     lines, lake = _inputs(spark, tables)
     incoming = feed.read_feed(lines, keep=("file_name", "landed_at", "line_number"))
-    got = ingest.merged_lake(lake, incoming).collect()
-    keyed = [r for r in got if None not in _key(r)]
-    assert len({_key(r) for r in keyed}) == len(keyed)
-    stored = lake.collect()
-    fresh = incoming.collect()
-    nulls = sum(1 for r in stored + fresh if None in _key(r))
-    assert len(got) - len(keyed) == nulls
-    best = {}
-    for r in stored + fresh:
-        k = _key(r)
+    got = sorted(str(tuple(r)) for r in ingest.merged_lake(lake, incoming).collect())
+
+    candidates = [(r, 0, None, None, None) for r in lake.collect()]
+    candidates += [(r, 1, r["landed_at"], r["line_number"], r["file_name"]) for r in incoming.collect()]
+    kept, best = [], {}
+    for row, from_file, landed, line, name in candidates:
+        k = _key(row)
         if None in k:
+            kept.append(row)
             continue
-        stamp = r["last_updated"]
-        if k not in best or (stamp is not None and (best[k] is None or stamp > best[k])):
-            best[k] = stamp
-    assert all(r["last_updated"] == best[_key(r)] for r in keyed)
+        rank = (
+            _desc_nulls_last(row["last_updated"]), -from_file, _desc_nulls_last(landed),
+            _desc_nulls_last(line), _desc_nulls_last(name),
+        ) + tuple(_asc_nulls_last(row[c]) for c in FEED_COLUMNS)
+        if k not in best or rank < best[k][0]:
+            best[k] = (rank, row)
+    kept += [row for _, row in best.values()]
+    want = sorted(str(tuple(r[c] for c in FEED_COLUMNS)) for r in kept)
+    assert got == want
