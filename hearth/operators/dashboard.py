@@ -240,3 +240,121 @@ def price_trend_slope(report: DataFrame, metric: str = "avg_median_sale_price")
         .where(F.col("_first") < F.col("_last"))
         .drop("_first", "_last")
     )
+
+
+def _report_sql() -> str:
+    from hearth.operators.reports import AVERAGE_REPORT_SQL
+
+    return AVERAGE_REPORT_SQL
+
+
+_R = f"({_report_sql()})"
+# Decimal means as exact sum over count, so equal inputs give equal means.
+_MEANS_SQL = ", ".join(f"(sum({src}) / count({src}))::DOUBLE AS {name}" for name, src in MEASURES.items())
+
+# DuckDB statements of the dashboard views, over `market_history` and `states`.
+STATE_SUMMARY_SQL = f"SELECT state_name, count(*) AS report_rows, {_MEANS_SQL} FROM {_R} GROUP BY state_name"
+TOP_STATES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sale_price DESC, state_name) AS INTEGER) AS rank, state_name, sale_price
+FROM ({STATE_SUMMARY_SQL}) WHERE state_name IS NOT NULL AND sale_price IS NOT NULL
+QUALIFY rank <= 10
+"""
+_CANDIDATES_SQL = f"""
+SELECT state_name, region_name, count(*) AS report_rows, {_MEANS_SQL}
+FROM {_R} WHERE state_name IS NOT NULL GROUP BY state_name, region_name
+"""
+TOP_REGIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sale_price DESC, state_name, region_name) AS INTEGER) AS rank,
+       state_name, region_name, sale_price, report_rows
+FROM ({_CANDIDATES_SQL}) WHERE sale_price IS NOT NULL
+QUALIFY rank <= 10
+"""
+TOP_REGIONS_BY_STATE_SQL = f"""
+SELECT CAST(row_number() OVER (PARTITION BY state_name ORDER BY sale_price DESC, region_name) AS INTEGER) AS rank,
+       state_name, region_name, sale_price, report_rows
+FROM ({_CANDIDATES_SQL}) WHERE sale_price IS NOT NULL
+QUALIFY rank <= 3
+"""
+WEEKLY_TREND_SQL = f"SELECT period_begin, count(*) AS metros, {_MEANS_SQL} FROM {_R} GROUP BY period_begin"
+WEEKLY_TREND_STATE_SQL = (
+    f"SELECT state_name, period_begin, count(*) AS metros, {_MEANS_SQL} FROM {_R} GROUP BY state_name, period_begin"
+)
+_STATE_LONG_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, state_name, {m} AS value FROM ({STATE_SUMMARY_SQL}) "
+    f"WHERE state_name IS NOT NULL AND {m} IS NOT NULL"
+    for m in MEASURES
+)
+TOP_STATES_BY_MEASURE_SQL = f"""
+SELECT measure, CAST(row_number() OVER (PARTITION BY measure ORDER BY value DESC, state_name) AS INTEGER) AS rank,
+       state_name, value
+FROM ({_STATE_LONG_SQL}) QUALIFY rank <= 5
+"""
+_METRO_LONG_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, state_name, region_name, {m} AS value FROM ({_CANDIDATES_SQL}) WHERE {m} IS NOT NULL"
+    for m in MEASURES
+)
+TOP_REGIONS_BY_MEASURE_SQL = f"""
+SELECT measure,
+       CAST(row_number() OVER (PARTITION BY measure ORDER BY value DESC, state_name, region_name) AS INTEGER) AS rank,
+       state_name, region_name, value
+FROM ({_METRO_LONG_SQL}) QUALIFY rank <= 10
+"""
+FILTER_REPORT_SQL = f"""
+WITH r AS {_R},
+     chosen AS (SELECT state_name FROM r WHERE state_name IS NOT NULL GROUP BY state_name
+                ORDER BY count(*) DESC, state_name LIMIT 1)
+SELECT r.* FROM r JOIN chosen USING (state_name)
+WHERE r.period_begin >= TIMESTAMP '2025-01-01' AND r.period_begin < TIMESTAMP '2026-01-01'
+"""
+COMPARE_REGIONS_SQL = f"""
+WITH r AS {_R},
+     chosen AS (SELECT state_name, region_name,
+                       row_number() OVER (ORDER BY count(*) DESC, state_name, region_name) AS slot
+                FROM r WHERE state_name IS NOT NULL GROUP BY state_name, region_name QUALIFY slot <= 3)
+SELECT r.period_begin,
+       max(CASE WHEN slot = 1 THEN avg_median_sale_price END) AS metro_1,
+       max(CASE WHEN slot = 2 THEN avg_median_sale_price END) AS metro_2,
+       max(CASE WHEN slot = 3 THEN avg_median_sale_price END) AS metro_3
+FROM r JOIN chosen c ON r.state_name IS NOT DISTINCT FROM c.state_name
+                    AND r.region_name IS NOT DISTINCT FROM c.region_name
+GROUP BY r.period_begin
+"""
+TREND_DIRECTION_SQL = f"""
+WITH r AS {_R},
+     p AS (SELECT *, CASE WHEN period_begin IS NOT NULL THEN max(period_begin) OVER (
+                    PARTITION BY state_name, region_name ORDER BY period_begin
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) END AS previous_period_begin
+           FROM r),
+     v AS (SELECT state_name, region_name, period_begin, max(avg_median_sale_price) AS previous_price
+           FROM r GROUP BY ALL)
+SELECT *, CASE WHEN change > 0 THEN 'up' WHEN change < 0 THEN 'down' WHEN change = 0 THEN 'flat' END AS direction
+FROM (SELECT p.state_name, p.region_name, p.period_begin, p.avg_median_sale_price, p.previous_period_begin,
+             p.avg_median_sale_price - v.previous_price AS change
+      FROM p LEFT JOIN v ON v.state_name IS NOT DISTINCT FROM p.state_name
+                        AND v.region_name IS NOT DISTINCT FROM p.region_name
+                        AND v.period_begin = p.previous_period_begin)
+"""
+STATE_RANK_BY_WEEK_SQL = f"""
+SELECT period_begin, state_name, mean_price,
+       CAST(dense_rank() OVER (PARTITION BY period_begin ORDER BY mean_price DESC) AS INTEGER) AS price_rank
+FROM (SELECT period_begin, state_name, avg(avg_median_sale_price)::DOUBLE AS mean_price
+      FROM {_R} WHERE state_name IS NOT NULL AND period_begin IS NOT NULL
+      GROUP BY period_begin, state_name)
+WHERE mean_price IS NOT NULL
+"""
+ROLLING_4W_TREND_SQL = f"""
+WITH r AS (SELECT * FROM {_R} WHERE period_begin IS NOT NULL)
+SELECT a.state_name, a.region_name, a.period_begin,
+       avg(b.avg_median_sale_price)::DOUBLE AS rolling_price, CAST(count(*) AS INTEGER) AS weeks_in_window
+FROM r a JOIN r b
+  ON b.state_name IS NOT DISTINCT FROM a.state_name AND b.region_name IS NOT DISTINCT FROM a.region_name
+ AND b.period_begin <= a.period_begin AND b.period_begin >= a.period_begin - INTERVAL 21 DAY
+GROUP BY a.state_name, a.region_name, a.period_begin, a.period_end
+"""
+PRICE_TREND_SLOPE_SQL = f"""
+SELECT state_name, region_name, count(*) AS points,
+       regr_slope(avg_median_sale_price::DOUBLE, epoch(period_begin) / 86400.0 / 365.25) AS slope_per_year
+FROM {_R}
+WHERE state_name IS NOT NULL AND period_begin IS NOT NULL AND avg_median_sale_price IS NOT NULL
+GROUP BY state_name, region_name HAVING count(DISTINCT period_begin) >= 2
+"""

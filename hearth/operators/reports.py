@@ -96,12 +96,13 @@ GROUP BY {_KEYS}
 AVERAGE_REPORT_SQL = f"""
 SELECT {_KEYS},
        count(*) AS count_regions,
-       avg(median_sale_price) AS avg_median_sale_price,
-       avg(median_sale_ppsf) AS avg_median_sale_ppsf,
+       CAST(sum(median_sale_price) / count(median_sale_price) AS DECIMAL(38,9)) AS avg_median_sale_price,
+       CAST(sum(median_sale_ppsf) / count(median_sale_ppsf) AS DECIMAL(38,9)) AS avg_median_sale_ppsf,
        avg(active_listings)::DOUBLE AS avg_active_listings,
-       round(avg(pct_active_listings_with_price_drops), 9) * 100 AS avg_active_listings_with_price_drops,
-       avg(median_days_on_market) AS avg_median_days_on_market,
-       avg(adj_avg_homes_sold) AS avg_homes_sold
+       CAST(sum(pct_active_listings_with_price_drops) / count(pct_active_listings_with_price_drops)
+            AS DECIMAL(38,9)) * 100 AS avg_active_listings_with_price_drops,
+       CAST(sum(median_days_on_market) / count(median_days_on_market) AS DECIMAL(38,9)) AS avg_median_days_on_market,
+       CAST(sum(adj_avg_homes_sold) / count(adj_avg_homes_sold) AS DECIMAL(38,9)) AS avg_homes_sold
 FROM ({_star_sql()})
 WHERE duration = '1 weeks' AND region_type = 'metro'
 GROUP BY {_KEYS}
