@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.columns import place_name, state_code, to_decimal, utc_wall_clock
@@ -16,25 +16,27 @@ from hearth.schema import (
 from hearth.schema import DECIMAL
 
 
+def staged_column(name: str) -> Column:
+    """Expression of staged column `name` over the stored feed columns."""
+    src = F.col(FEED_NAME_OF[name])
+    kind = staged_type(name)
+    if name in ("period_begin", "period_end"):
+        expr = utc_wall_clock(src)
+    elif kind == DECIMAL:
+        expr = to_decimal(src)
+    elif kind.typeName() == "long":
+        expr = src.cast("bigint")
+    else:
+        expr = src
+    return expr.alias(name)
+
+
 def standardize(lake: DataFrame) -> DataFrame:
     """Cast, rename and reorder the 40 feed columns into the staged layout.
 
     Period bounds become UTC wall-clock times without zone, ids and counts 64-bit
     integers, and the other metrics decimal(38,9).  Every row is kept."""
-    cols = []
-    for name in STAGED_COLUMNS:
-        src = F.col(FEED_NAME_OF[name])
-        kind = staged_type(name)
-        if name in ("period_begin", "period_end"):
-            expr = utc_wall_clock(src)
-        elif kind == DECIMAL:
-            expr = to_decimal(src)
-        elif kind.typeName() == "long":
-            expr = src.cast("bigint")
-        else:
-            expr = src
-        cols.append(expr.alias(name))
-    return lake.select(*cols)
+    return lake.select(*[staged_column(name) for name in STAGED_COLUMNS])
 
 
 def parse_region(df: DataFrame) -> DataFrame:
@@ -96,10 +98,39 @@ def deduplicate(rows: DataFrame, keys: list[str] = CLEAN_KEY, order: list | None
 
 
 def clean(staged: DataFrame, states: DataFrame) -> DataFrame:
-    """The cleaned table: 44 columns, one row per deduplication key."""
+    """The cleaned table from staged rows: 44 columns, one row per deduplication key."""
     return deduplicate(enriched(staged, states))
 
 
+def _as_decimal_order(c: str) -> Column:
+    # Orders a double exactly as its decimal(38,9) value orders: rounded to nine
+    # places the same way, NaN and infinities as NULL; yet it stays an 8-byte double.
+    x = F.col(c)
+    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None)).otherwise(F.round(x, 9))
+
+
+def clean_lake(lake: DataFrame, states: DataFrame) -> DataFrame:
+    """The cleaned table straight from stored rows; equal to `clean(standardize(lake), states)`.
+
+    Parsing, filtering, the state join and the deduplication run on the stored
+    doubles, and the decimal(38,9) casts happen after the shuffle.  Wide decimals
+    are the costliest values to move, so the shuffle carries 8-byte doubles, ordered
+    exactly as their decimals would be."""
+    lookup = states.select("state_code_id", "state_name", "region", "division")
+    rows = parse_region(lake.where(F.col("active_listings").isNotNull())).where(F.col("state_code").isNotNull())
+    joined = rows.join(lookup, rows["state_code"] == lookup["state_code_id"], "left").drop("state_code_id")
+    rest = [c for c in CLEAN_COLUMNS if c not in CLEAN_KEY and c not in ("last_updated", "region_id")]
+    doubles = {name for name, kind in lake.dtypes if kind == "double"}
+    order = [F.col("last_updated").desc_nulls_last(), F.col("region_id").asc_nulls_last()]
+    for c in rest:
+        src = FEED_NAME_OF.get(c, c)
+        key = _as_decimal_order(src) if src in doubles else F.col(src)
+        order.append(key.asc_nulls_last())
+    survivors = deduplicate(joined, CLEAN_KEY, order)
+    added = ("state_code", "state_name", "region", "division")
+    return survivors.select(*[F.col(c) if c in added else staged_column(c) for c in CLEAN_COLUMNS])
+
+
 def dedup_collisions(staged: DataFrame, states: DataFrame) -> DataFrame:
     """Groups of pre-deduplication rows that the cleaning step collapses into one row.
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hearth.operators import reports, star
-from hearth.operators.staging import clean, standardize
-from hearth.sources.tables import replace_table
+from hearth.operators.staging import clean_lake
+from hearth.sources.tables import materialize, replace_table
 
 
 @dataclass
@@ -28,7 +28,7 @@ class Star:
 
 def build_star(lake: DataFrame, states: DataFrame) -> Star:
     """Define the star schema over a lake without running anything."""
-    return star_from_clean(clean(standardize(lake), states))
+    return star_from_clean(clean_lake(lake, states))
 
 
 def star_from_clean(cleaned: DataFrame) -> Star:
@@ -43,16 +43,13 @@ def star_from_clean(cleaned: DataFrame) -> Star:
 
 
 def checkpointed_star(lake: DataFrame, states: DataFrame) -> Star:
-    """The star schema with the cleaned table computed once and checkpointed.
+    """The star schema with the cleaned table computed once and stored.
 
     The fact and all three dimensions read the cleaned table, so without this the
-    deduplication would run once per branch.  The checkpoint goes to the shared
-    checkpoint folder and cuts the lineage, so a lost executor does not recompute
-    the cleaning from the lake."""
-    from hearth.session import checkpoint_root
-
-    checkpoint_root(lake.sparkSession)
-    return star_from_clean(clean(standardize(lake), states).checkpoint())
+    deduplication would run once per branch.  The table is written to the shared
+    checkpoint folder, which also cuts the lineage: a lost executor does not
+    recompute the cleaning from the lake."""
+    return star_from_clean(materialize(clean_lake(lake, states), "clean"))
 
 
 def write_star(model: Star, root: str) -> Star:

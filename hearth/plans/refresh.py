@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import ingest, reports
 from hearth.operators.staging import standardize
-from hearth.plans.marts import Star, build_star, report_frames, write_star
+from hearth.plans.marts import Star, build_star, checkpointed_star, report_frames, write_star
 from hearth.sources.lake import publish_consolidated, read_consolidated, read_lake
 from hearth.sources.tables import replace_table
 
@@ -151,6 +151,6 @@ def report_after_load(lake: DataFrame, incoming: DataFrame, states: DataFrame) -
     """The weekly report over a lake, and over the same lake plus what a load of the
     parsed `incoming` rows (with `file_name` and `landed_at`) would append."""
     appended = ingest.appended_rows(incoming, lake).drop("file_name", "landed_at")
-    before = reports.average_report(build_star(lake, states).joined())
-    after = reports.average_report(build_star(lake.unionByName(appended), states).joined())
+    before = reports.average_report(checkpointed_star(lake, states).joined())
+    after = reports.average_report(checkpointed_star(lake.unionByName(appended), states).joined())
     return before, after

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.columns import strip_unicode_space
 from hearth.schema import FEED_COLUMNS, INTEGER_COLUMNS, STRING_COLUMNS, TIMESTAMP_COLUMNS, feed_type
 
 # A tab followed by an even number of double quotes up to the end of the line lies
@@ -146,7 +147,9 @@ def header_check(lines: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_number") == 1)
     fields = F.split(F.col("line"), "\t", -1)
     expected = F.array(*[F.lit(c) for c in FEED_COLUMNS])
-    norm = F.transform(fields, lambda f: F.lower(F.regexp_replace(F.trim(f), r'^"|"$', "")))
+    norm = F.transform(
+        fields, lambda f: F.lower(strip_unicode_space(F.regexp_replace(strip_unicode_space(f), r'^"|"$', "")))
+    )
     # Expected name at each position whose header text differs; the first such one wins.
     mismatches = F.filter(
         F.transform(

@@ -12,17 +12,6 @@ from hearth.schema import FEED_COLUMNS, FEED_SCHEMA, STATES_SCHEMA
 from hearth.sources.tables import folder_bytes, replace_table
 
 
-def read_lake(spark: SparkSession, path: str, skip_folder: str | None = None) -> DataFrame:
-    """Read the lake with the fixed 40-column feed schema imposed on the files.
-
-    Files in sub-folders (one per load) are included, except those under a folder
-    named `skip_folder`; values are unchanged and NaN stays NaN."""
-    rows = spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
-    if skip_folder:
-        rows = rows.where(~F.col("_metadata.file_path").contains(f"/{skip_folder}/"))
-    return rows.select(*FEED_COLUMNS)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over every task slot when the scan yields fewer partitions than that.
 
@@ -35,6 +24,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_lake(spark: SparkSession, path: str, skip_folder: str | None = None) -> DataFrame:
+    """Read the lake with the fixed 40-column feed schema imposed on the files.
+
+    Files in sub-folders (one per load) are included, except those under a folder
+    named `skip_folder`; values are unchanged and NaN stays NaN."""
+    rows = spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    if skip_folder:
+        rows = rows.where(~F.col("_metadata.file_path").contains(f"/{skip_folder}/"))
+    return spread(rows.select(*FEED_COLUMNS))
+
+
 def read_lake_if_present(spark: SparkSession, path: str, skip_folder: str | None = None) -> DataFrame:
     """The lake, or no rows when the folder does not exist yet (the first load).
 

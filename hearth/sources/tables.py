@@ -63,3 +63,17 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
         _rename(spark, path, f"{path}.replaced-{token}")
     _rename(spark, staging, path)
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet to a new folder of the shared checkpoint folder and
+    return it read back.
+
+    This cuts the lineage like a checkpoint, so a lost executor never recomputes the
+    upstream work, but computes the rows once and stores them columnar and
+    compressed.  Spark's row checkpoint would compute them twice."""
+    from hearth.session import run_folder
+
+    path = f"{run_folder(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
