@@ -57,18 +57,31 @@ def region_name_parts(lake: DataFrame) -> DataFrame:
     )
 
 
+def require_active_listings(df: DataFrame) -> DataFrame:
+    """Rows whose listing count is known; zero is kept."""
+    return df.where(F.col("active_listings").isNotNull())
+
+
+def require_state_code(df: DataFrame) -> DataFrame:
+    """Rows whose name carried a state code; empty and unknown codes are kept."""
+    return df.where(F.col("state_code").isNotNull())
+
+
+def enrich_state(df: DataFrame, states: DataFrame) -> DataFrame:
+    """Attach the state's name, Census region and division by exact code, NULL when unknown.
+
+    The lookup is tiny; the planner broadcasts it after checking its size on disk."""
+    lookup = states.select("state_code_id", "state_name", "region", "division")
+    return df.join(lookup, df["state_code"] == lookup["state_code_id"], "left").drop("state_code_id")
+
+
 def enriched(staged: DataFrame, states: DataFrame) -> DataFrame:
     """Cleaned rows before deduplication.
 
     Keeps rows with listings, splits the name, attaches the state's name, region and
     division by exact code (NULL when unknown) and drops names without a state code."""
-    # The lookup is tiny; the planner broadcasts it after checking its size on disk.
-    lookup = states.select("state_code_id", "state_name", "region", "division")
-    rows = parse_region(staged.where(F.col("active_listings").isNotNull())).where(
-        F.col("state_code").isNotNull()
-    )
-    joined = rows.join(lookup, rows["state_code"] == lookup["state_code_id"], "left")
-    return joined.select(*CLEAN_COLUMNS)
+    rows = require_state_code(parse_region(require_active_listings(staged)))
+    return enrich_state(rows, states).select(*CLEAN_COLUMNS)
 
 
 def survivor_order() -> list:
@@ -116,9 +129,7 @@ def clean_lake(lake: DataFrame, states: DataFrame) -> DataFrame:
     doubles, and the decimal(38,9) casts happen after the shuffle.  Wide decimals
     are the costliest values to move, so the shuffle carries 8-byte doubles, ordered
     exactly as their decimals would be."""
-    lookup = states.select("state_code_id", "state_name", "region", "division")
-    rows = parse_region(lake.where(F.col("active_listings").isNotNull())).where(F.col("state_code").isNotNull())
-    joined = rows.join(lookup, rows["state_code"] == lookup["state_code_id"], "left").drop("state_code_id")
+    joined = enrich_state(require_state_code(parse_region(require_active_listings(lake))), states)
     rest = [c for c in CLEAN_COLUMNS if c not in CLEAN_KEY and c not in ("last_updated", "region_id")]
     doubles = {name for name, kind in lake.dtypes if kind == "double"}
     order = [F.col("last_updated").desc_nulls_last(), F.col("region_id").asc_nulls_last()]

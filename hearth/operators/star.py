@@ -12,26 +12,43 @@ from hearth.schema import FACT_COLUMNS
 UNIQUE_ID_PARTS = ["period_begin", "state_code", "region_id"]
 
 
-def dim_region(clean: DataFrame) -> DataFrame:
-    """Distinct (region_id, region_name) pairs; an id with two names gives two rows."""
-    return clean.select("region_id", "region_name").distinct()
+# Cleaned columns that only the dimensions carry.
+DESCRIPTOR_COLUMNS = ["region_type", "region_name", "state_name", "region", "division"]
 
 
-def dim_region_type(clean: DataFrame) -> DataFrame:
-    """Distinct (region_type_id, region_type) pairs."""
-    return clean.select("region_type_id", "region_type").distinct()
+def _distinct(clean: DataFrame, cols: list[str], order_by: str, ordered: bool) -> DataFrame:
+    rows = clean.select(*cols).distinct()
+    return rows.orderBy(F.col(order_by).asc_nulls_first()) if ordered else rows
 
 
-def dim_state(clean: DataFrame) -> DataFrame:
-    """Distinct states seen in the data; unknown codes appear with NULL descriptors."""
-    return clean.select("state_code", "state_name", "region", "division").distinct()
+def dim_region(clean: DataFrame, ordered: bool = False) -> DataFrame:
+    """Distinct (region_id, region_name) pairs; an id with two names gives two rows.
+
+    With `ordered`, rows come by region name."""
+    return _distinct(clean, ["region_id", "region_name"], "region_name", ordered)
+
+
+def dim_region_type(clean: DataFrame, ordered: bool = False) -> DataFrame:
+    """Distinct (region_type_id, region_type) pairs; with `ordered`, by region type."""
+    return _distinct(clean, ["region_type_id", "region_type"], "region_type", ordered)
+
+
+def dim_state(clean: DataFrame, ordered: bool = False) -> DataFrame:
+    """Distinct states seen in the data; unknown codes appear with NULL descriptors.
+
+    With `ordered`, rows come by state code."""
+    return _distinct(clean, ["state_code", "state_name", "region", "division"], "state_code", ordered)
+
+
+def drop_descriptors(df: DataFrame) -> DataFrame:
+    """Remove the descriptor columns that the dimensions hold."""
+    return df.drop(*DESCRIPTOR_COLUMNS)
 
 
 def fact(clean: DataFrame, id_parts: list[str] = UNIQUE_ID_PARTS) -> DataFrame:
     """One row per cleaned row: a hashed surrogate id first, descriptors dropped."""
-    return clean.withColumn("unique_id", surrogate_key(*[F.col(c) for c in id_parts])).select(
-        *FACT_COLUMNS
-    )
+    keyed = clean.withColumn("unique_id", surrogate_key(*[F.col(c) for c in id_parts]))
+    return drop_descriptors(keyed).select(*FACT_COLUMNS)
 
 
 def star_join(

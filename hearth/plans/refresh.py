@@ -42,6 +42,22 @@ def rebuild_marts(spark: SparkSession, lake_path: str, states: DataFrame, root:
     return {name: write_report(df, f"{root}/{name}") for name, df in report_frames(model).items()}
 
 
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Expose the warehouse under `root` to SQL: `staged` as a view over the consolidated
+    table, and every stored table under its own name."""
+    names = []
+    staged = standardize(read_consolidated(spark, f"{root}/consolidated"))
+    staged.createOrReplaceTempView("staged")
+    names.append("staged")
+    for name in STAR_TABLES:
+        spark.read.parquet(f"{root}/{name}").createOrReplaceTempView(name)
+        names.append(name)
+    for name in REPORT_NAMES:
+        read_report(spark, f"{root}/{name}").createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
 def refresh_marts(spark: SparkSession, lines: DataFrame, lake_path: str, states: DataFrame, root: str) -> DataFrame:
     """Weekly refresh: the insert-only load first, then a full rebuild of every table.
 

@@ -181,3 +181,13 @@ def landed_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
+
+
+def read_feed_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Typed feed rows from landed tab-separated files (plain or gzip) under `path`.
+
+    Columns bind by position with the fixed 40-column layout; with `strict` the read
+    fails when any line is malformed.  Rows carry their `file_name`."""
+    lines = landed_lines(spark, path)
+    reader = read_feed_strict if strict else read_feed
+    return reader(lines, keep=("file_name",))

@@ -35,6 +35,23 @@ def read_lake(spark: SparkSession, path: str, skip_folder: str | None = None) ->
     return spread(rows.select(*FEED_COLUMNS))
 
 
+def balance_files(df: DataFrame, n: int | None = None) -> DataFrame:
+    """Rows spread evenly before a write: `n` round-robin partitions, or, without `n`,
+    a rebalance that adaptive execution sizes to its advisory partition size."""
+    return df.repartition(n) if n else df.hint("rebalance")
+
+
+def append_lake(df: DataFrame, path: str, load_name: str) -> int:
+    """Append rows to the lake at `path` as Parquet under `loads/load=<load_name>`.
+
+    Writes nothing when there are no rows; returns the number of rows appended."""
+    if df.isEmpty():
+        return 0
+    target = f"{path.rstrip('/')}/loads/load={load_name}"
+    balance_files(df.select(*FEED_COLUMNS)).write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target).count()
+
+
 def read_lake_if_present(spark: SparkSession, path: str, skip_folder: str | None = None) -> DataFrame:
     """The lake, or no rows when the folder does not exist yet (the first load).
 
