@@ -7,7 +7,7 @@ change.  Every table is replaced only once its new version is completely written
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import ingest, reports
@@ -24,6 +24,15 @@ def _month(c: str = "period_begin"):
     return F.trunc(F.to_date(F.col(c)), "month")
 
 
+def in_months(months: list) -> Column:
+    """`period_month` is one of `months`; a None in the list matches the NULL month."""
+    known = [m for m in months if m is not None]
+    hit = F.col("period_month").isin(known) if known else F.lit(False)
+    if any(m is None for m in months):
+        hit = hit | F.col("period_month").isNull()
+    return hit
+
+
 def write_report(df: DataFrame, path: str) -> DataFrame:
     """Replace a report table in full, partitioned by the month of `period_begin`."""
     stored = replace_table(df.withColumn("period_month", _month()), path, partition_by=["period_month"])
@@ -71,7 +80,7 @@ def _stored_star(spark: SparkSession, root: str) -> Star:
     return Star(t["clean"], t["fact"], t["dim_region"], t["dim_region_type"], t["dim_state"])
 
 
-def _changed_values(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Values of `key` whose dimension rows differ between two versions."""
     return old.exceptAll(new).unionByName(new.exceptAll(old)).select(key).distinct()
 
@@ -88,7 +97,7 @@ def affected_months(old: Star, new: Star, appended: DataFrame) -> list:
         ("dim_region_type", "region_type_id"),
         ("dim_state", "state_code"),
     ):
-        changed = _changed_values(getattr(old, dim), getattr(new, dim), key)
+        changed = changed_keys(getattr(old, dim), getattr(new, dim), key)
         for facts in (old.fact, new.fact):
             hit = facts.join(changed, facts[key].eqNullSafe(changed[key]), "left_semi")
             months = months.unionByName(hit.select(_month().alias("m")))
@@ -112,11 +121,8 @@ def refresh_reports_incremental(
     months = affected_months(old, fresh, appended)
     model = write_star(fresh, root)
     if months:
-        chosen = spark.createDataFrame([(m,) for m in months], "period_month date")
         for name, df in report_frames(model).items():
-            part = df.withColumn("period_month", _month()).join(
-                F.broadcast(chosen), "period_month", "left_semi"
-            )
+            part = df.withColumn("period_month", _month()).where(in_months(months))
             (
                 part.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

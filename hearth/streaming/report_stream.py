@@ -2,34 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearth.operators import reports
-from hearth.plans.marts import build_star
+from hearth.operators.staging import clean_lake
+from hearth.plans.marts import Star, star_from_clean
+from hearth.plans.refresh import changed_keys, in_months
 from hearth.schema import FEED_SCHEMA
 from hearth.session import pin_utc
 from hearth.sources.lake import read_lake
-from hearth.sources.tables import replace_table
+from hearth.sources.tables import path_exists, replace_table
+
+DIMENSIONS = {"dim_region": "region_id", "dim_region_type": "region_type_id", "dim_state": "state_code"}
+
+
+def _month() -> Column:
+    return F.trunc(F.to_date("period_begin"), "month")
+
+
+def _overwrite_months(df: DataFrame, path: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("period_month")
+        .parquet(path)
+    )
 
 
 def stream_average_report(spark: SparkSession, lake_files: str, states: DataFrame, root: str,
                           files_per_batch: int = 1) -> DataFrame:
     """Keep the weekly average report at `root/average_report_1w` current as lake files arrive.
 
-    Each batch's rows are stored under `root/received/batch-<id>` (replaced when a
-    batch is replayed, so none counts twice) and the report is rebuilt over all rows
-    received so far: late rows, repeats and renamed ids can change earlier weeks and
-    deduplication survivors, so a partial merge of old aggregates would be wrong.
-    Progress lives in `root/checkpoint`; a restart resumes after the last finished
-    batch.  Returns the report after the last batch."""
+    Deduplication groups never span two weeks, so each batch recleans only the months
+    its rows fall in (the cleaned table is stored by month).  The dimensions are
+    rebuilt from the stored cleaned table, and the report is rewritten for the
+    batch's months plus every month holding a row whose region, region type or state
+    gained or lost a dimension row, since a renamed region changes all its weeks.
+    Months are replaced only when their new files are committed.  A replayed batch
+    overwrites its own received rows, so nothing counts twice; progress lives in
+    `root/checkpoint` and a restart resumes after the last finished batch.  Returns
+    the report after the last batch, newest week first."""
     pin_utc(spark)
     received = f"{root}/received"
+    clean_path = f"{root}/clean"
+    report_path = f"{root}/average_report_1w"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{received}/batch-{batch_id:08d}")
-        lake = read_lake(spark, received)
-        report = reports.average_report(build_star(lake, states).joined())
-        replace_table(report, f"{root}/average_report_1w")
+        # One value per calendar month, so the list stays small whatever the batch size.
+        touched = [r[0] for r in batch.select(_month().alias("m")).distinct().collect()]
+        if not touched:
+            return
+        rows = read_lake(spark, received).withColumn("period_month", _month()).where(in_months(touched))
+        recleaned = clean_lake(rows.drop("period_month"), states).withColumn("period_month", _month())
+        _overwrite_months(recleaned, clean_path)
+
+        model: Star = star_from_clean(spark.read.parquet(clean_path).drop("period_month"))
+        months = set(touched)
+        for dim, key in DIMENSIONS.items():
+            fresh = getattr(model, dim)
+            if path_exists(spark, f"{root}/{dim}"):
+                changed = changed_keys(spark.read.parquet(f"{root}/{dim}"), fresh, key)
+                hit = model.fact.join(changed, model.fact[key].eqNullSafe(changed[key]), "left_semi")
+                months |= {r[0] for r in hit.select(_month().alias("m")).distinct().collect()}
+            else:
+                months |= {r[0] for r in model.fact.select(_month().alias("m")).distinct().collect()}
+        report = reports.average_report(model.joined()).withColumn("period_month", _month())
+        _overwrite_months(report.where(in_months(sorted(months, key=lambda m: (m is None, m)))), report_path)
+        for dim in DIMENSIONS:
+            replace_table(getattr(model, dim), f"{root}/{dim}")
 
     query = (
         spark.readStream.schema(FEED_SCHEMA)
@@ -41,4 +83,4 @@ def stream_average_report(spark: SparkSession, lake_files: str, states: DataFram
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/average_report_1w").orderBy(*reports.average_order())
+    return spark.read.parquet(report_path).drop("period_month").orderBy(*reports.average_order())
