@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hearth.schema import DECIMAL
 
-# Text written for a NULL part of a surrogate key, so NULL and '' hash differently.
+# Text written for a NULL part of a surrogate key, so NULL and '' hash differently;
+# it is the marker of the common surrogate-key macro, kept so ids match those it makes.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 

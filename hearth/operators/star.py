@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions.columns import surrogate_key
+from hearth.functions.columns import SURROGATE_NULL, surrogate_key
 from hearth.schema import FACT_COLUMNS
 
 # Parts of the fact's surrogate id; windows that start together share it.
@@ -93,9 +93,9 @@ DIM_REGION_TYPE_SQL = f"SELECT DISTINCT region_type_id, region_type FROM ({_clea
 DIM_STATE_SQL = f"SELECT DISTINCT state_code, state_name, region, division FROM ({_cleaned_sql()})"
 FACT_SQL = f"""
 SELECT md5(concat_ws('-',
-         coalesce(strftime(period_begin, '%Y-%m-%d %H:%M:%S'), '_dbt_utils_surrogate_key_null_'),
-         coalesce(state_code, '_dbt_utils_surrogate_key_null_'),
-         coalesce(CAST(region_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'))) AS unique_id,
+         coalesce(strftime(period_begin, '%Y-%m-%d %H:%M:%S'), '{SURROGATE_NULL}'),
+         coalesce(state_code, '{SURROGATE_NULL}'),
+         coalesce(CAST(region_id AS VARCHAR), '{SURROGATE_NULL}'))) AS unique_id,
        {', '.join(FACT_COLUMNS[1:])}
 FROM ({_cleaned_sql()})
 """

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import analytics, audits, dashboard, ingest, models, reports, staging, star
-from hearth.sources import feed
-from hearth.sources import lake as lake_tables
+from hearth.operators import analytics, audits, dashboard, ingest, models, reports, staging
 from hearth.plans import refresh
 from hearth.plans.marts import Star, checkpointed_star
 from hearth.session import pin_utc, run_folder
+from hearth.sources import feed
+from hearth.sources import lake as lake_tables
 from hearth.sources.lake import lake_snapshot_as_of as lake_snapshot
 from hearth.sources.lake import read_lake, spread, state_lookup as read_states
 from hearth.sources.tables import replace_table
