@@ -47,7 +47,7 @@ def percent(share: Column) -> Column:
 
     Spark would widen decimal(38,9) * 100 past 38 digits and drop scale, so the
     operands are narrowed first."""
-    return (share.cast("decimal(28,9)") * F.lit(100).cast("decimal(3,0)")).cast(DECIMAL)
+    return (share.try_cast("decimal(28,9)") * F.lit(100).cast("decimal(3,0)")).cast(DECIMAL)
 
 
 def utc_wall_clock(ts: Column) -> Column:

@@ -163,7 +163,7 @@ def compare_regions(report: DataFrame, chosen: DataFrame, slots: int = 3,
 
 def _exact_difference(a: Column, b: Column) -> Column:
     # Narrow both sides so the difference keeps nine decimal places.
-    return (a.cast("decimal(37,9)") - b.cast("decimal(37,9)")).cast("decimal(38,9)")
+    return (a.try_cast("decimal(37,9)") - b.try_cast("decimal(37,9)")).cast("decimal(38,9)")
 
 
 def trend_direction(report: DataFrame, metric: str = "avg_median_sale_price") -> DataFrame:
@@ -233,7 +233,7 @@ def price_trend_slope(report: DataFrame, metric: str = "avg_median_sale_price")
         points.groupBy("state_name", "region_name")
         .agg(
             F.count(F.lit(1)).alias("points"),
-            (F.covar_pop("x", "y") / F.var_pop("x")).alias("slope_per_year"),
+            F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")).alias("slope_per_year"),
             F.min("x").alias("_first"),
             F.max("x").alias("_last"),
         )

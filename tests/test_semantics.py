@@ -172,3 +172,22 @@ def test_identity_groups_follow_chains(spark):
     clean = spark.createDataFrame(rows, "region_id bigint, state_code string, region_name string")
     got = {r["region_id"]: (r["group_id"], r["group_size"], r["pairs"]) for r in analytics.region_identity_groups(clean).collect()}
     assert got == {1: (1, 3, 2), 2: (1, 3, 2), 3: (1, 3, 2), 4: (4, 1, 1)}
+
+
+def test_single_week_metros_do_not_divide_by_zero(spark):
+    from hearth.operators import dashboard, models
+
+    # Made-up report rows for the test: one metro with a single week, one with two.
+    rows = [
+        (dt.datetime(2024, 1, 1), "S", "One", Decimal("100.000000000")),
+        (dt.datetime(2024, 1, 1), "S", "Two", Decimal("100.000000000")),
+        (dt.datetime(2024, 1, 8), "S", "Two", Decimal("110.000000000")),
+    ]
+    report = spark.createDataFrame(
+        rows, "period_begin timestamp_ntz, state_name string, region_name string, avg_median_sale_price decimal(38,9)"
+    )
+    slopes = {r["region_name"]: r["slope_per_year"] for r in dashboard.price_trend_slope(report).collect()}
+    assert set(slopes) == {"Two"} and slopes["Two"] > 0
+    ahead = models.price_forecast(report, horizon=2).collect()
+    flat = [r["forecast_price"] for r in ahead if r["region_name"] == "One"]
+    assert flat == [100.0, 100.0]
