@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearth.operators import reports, star
 from hearth.operators.staging import clean_lake
@@ -52,15 +53,33 @@ def checkpointed_star(lake: DataFrame, states: DataFrame) -> Star:
     return star_from_clean(materialize(clean_lake(lake, states), "clean"))
 
 
+MONTHLY_TABLES = ("clean", "fact")
+
+
+def by_month(df: DataFrame) -> DataFrame:
+    """Add the layout column `period_month`, the month of `period_begin`."""
+    return df.withColumn("period_month", F.trunc(F.to_date("period_begin"), "month"))
+
+
+def read_star_table(spark, root: str, name: str) -> DataFrame:
+    """A stored star table without its layout-only month column."""
+    return spark.read.parquet(f"{root}/{name}").drop("period_month")
+
+
 def write_star(model: Star, root: str) -> Star:
     """Write the cleaned table, the fact and the dimensions under `root`, each replaced in full.
 
-    Later steps read the written tables, so the cleaning work runs once."""
-    cleaned = replace_table(model.clean, f"{root}/clean")
+    The cleaned table and the fact are stored by month of `period_begin`, so a load
+    can later replace just the months it touches.  Later steps read the written
+    tables, so the cleaning work runs once."""
+    spark = model.clean.sparkSession
+    replace_table(by_month(model.clean), f"{root}/clean", partition_by=["period_month"])
+    cleaned = read_star_table(spark, root, "clean")
     rebuilt = star_from_clean(cleaned)
+    replace_table(by_month(rebuilt.fact), f"{root}/fact", partition_by=["period_month"])
     return Star(
         clean=cleaned,
-        fact=replace_table(rebuilt.fact, f"{root}/fact"),
+        fact=read_star_table(spark, root, "fact"),
         dim_region=replace_table(rebuilt.dim_region, f"{root}/dim_region"),
         dim_region_type=replace_table(rebuilt.dim_region_type, f"{root}/dim_region_type"),
         dim_state=replace_table(rebuilt.dim_state, f"{root}/dim_state"),

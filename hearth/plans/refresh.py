@@ -10,11 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import ingest, reports
-from hearth.operators.staging import standardize
-from hearth.plans.marts import Star, build_star, checkpointed_star, report_frames, write_star
+from hearth.operators import ingest, reports, star
+from hearth.operators.staging import clean_lake, standardize
+from hearth.plans.marts import (
+    Star,
+    build_star,
+    by_month,
+    checkpointed_star,
+    read_star_table,
+    report_frames,
+    star_from_clean,
+    write_star,
+)
+from hearth.schema import FEED_COLUMNS
 from hearth.sources.lake import publish_consolidated, read_consolidated, read_lake
-from hearth.sources.tables import replace_table
+from hearth.sources.tables import materialize, replace_table
 
 REPORT_NAMES = ["peak_report_1w", "peak_report_4w", "peak_report_12w", "average_report_1w"]
 STAR_TABLES = ["clean", "fact", "dim_region", "dim_region_type", "dim_state"]
@@ -59,7 +69,7 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     staged.createOrReplaceTempView("staged")
     names.append("staged")
     for name in STAR_TABLES:
-        spark.read.parquet(f"{root}/{name}").createOrReplaceTempView(name)
+        read_star_table(spark, root, name).createOrReplaceTempView(name)
         names.append(name)
     for name in REPORT_NAMES:
         read_report(spark, f"{root}/{name}").createOrReplaceTempView(name)
@@ -76,59 +86,67 @@ def refresh_marts(spark: SparkSession, lines: DataFrame, lake_path: str, states:
 
 
 def _stored_star(spark: SparkSession, root: str) -> Star:
-    t = {name: spark.read.parquet(f"{root}/{name}") for name in STAR_TABLES}
+    t = {name: read_star_table(spark, root, name) for name in STAR_TABLES}
     return Star(t["clean"], t["fact"], t["dim_region"], t["dim_region_type"], t["dim_state"])
 
 
+def overwrite_months(df: DataFrame, path: str) -> None:
+    """Replace the month partitions present in `df` (it carries `period_month`),
+    leaving other months as they are; each is swapped in once its files are committed."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("period_month")
+        .parquet(path)
+    )
+
+
 def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Values of `key` whose dimension rows differ between two versions."""
     return old.exceptAll(new).unionByName(new.exceptAll(old)).select(key).distinct()
 
 
-def affected_months(old: Star, new: Star, appended: DataFrame) -> list:
-    """Months of `period_begin` whose report rows a load can change.
-
-    They are the months of the appended rows and every month holding a fact row (old
-    or new) of a region id, region type id or state code whose dimension rows changed,
-    since a renamed region changes its rows in every week."""
-    months = standardize(appended).select(_month().alias("m"))
-    for dim, key in (
-        ("dim_region", "region_id"),
-        ("dim_region_type", "region_type_id"),
-        ("dim_state", "state_code"),
-    ):
-        changed = changed_keys(getattr(old, dim), getattr(new, dim), key)
-        for facts in (old.fact, new.fact):
-            hit = facts.join(changed, facts[key].eqNullSafe(changed[key]), "left_semi")
-            months = months.unionByName(hit.select(_month().alias("m")))
-    # One value per calendar month, so the list stays small whatever the data size.
-    return [r["m"] for r in months.distinct().collect()]
-
-
 def refresh_reports_incremental(
     spark: SparkSession, lines: DataFrame, lake_path: str, states: DataFrame, root: str
 ) -> DataFrame:
-    """Weekly refresh that rewrites only the report months a load can change.
-
-    The star tables are rebuilt in full; each report is recomputed for the affected
-    months only and those month partitions are replaced when their new files are
-    committed.  Afterwards every table equals a full rebuild.  Returns the weekly
-    average report read back."""
+    """Weekly refresh that rewrites only the months a load can change.
+
+    Deduplication groups never span two weeks, so only the months of the appended
+    rows are cleaned again and their cleaned and fact partitions replaced.  The small
+    dimensions are rebuilt from the stored cleaned table.  Each report is recomputed
+    for those months plus every month holding a row of a region, region type or state
+    whose dimension rows changed (a renamed region changes all its weeks), and only
+    those month partitions are replaced, each once its new files are committed.
+    Afterwards every table equals a full rebuild.  Returns the weekly average report."""
     old = _stored_star(spark, root)
     appended, _ = ingest.ingest(spark, lines, lake_path)
     publish_consolidated(read_lake(spark, lake_path), f"{root}/consolidated")
-    fresh = build_star(read_consolidated(spark, f"{root}/consolidated"), states)
-    months = affected_months(old, fresh, appended)
-    model = write_star(fresh, root)
+    # One value per calendar month, so the list stays small whatever the load size.
+    touched = [r[0] for r in standardize(appended).select(_month().alias("m")).distinct().collect()]
+    if touched:
+        consolidated = spark.read.parquet(f"{root}/consolidated").where(in_months(touched))
+        recleaned = clean_lake(consolidated.select(*FEED_COLUMNS), states)
+        overwrite_months(by_month(recleaned), f"{root}/clean")
+        cleaned = read_star_table(spark, root, "clean")
+        overwrite_months(by_month(star.fact(cleaned)).where(in_months(touched)), f"{root}/fact")
+    cleaned = read_star_table(spark, root, "clean")
+    fresh = star_from_clean(cleaned)
+    months = set(touched)
+    for dim, key in (
+        ("dim_region", "region_id"),
+        ("dim_region_type", "region_type_id"),
+        ("dim_state", "state_code"),
+    ):
+        changed = materialize(changed_keys(getattr(old, dim), getattr(fresh, dim), key), f"changed_{dim}")
+        facts = read_star_table(spark, root, "fact")
+        hit = facts.join(changed, facts[key].eqNullSafe(changed[key]), "left_semi")
+        months |= {r[0] for r in hit.select(_month().alias("m")).distinct().collect()}
+        replace_table(getattr(fresh, dim), f"{root}/{dim}")
+    model = _stored_star(spark, root)
     if months:
+        chosen = sorted(months, key=lambda m: (m is None, m))
         for name, df in report_frames(model).items():
-            part = df.withColumn("period_month", _month()).where(in_months(months))
-            (
-                part.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("period_month")
-                .parquet(f"{root}/{name}")
-            )
+            overwrite_months(df.withColumn("period_month", _month()).where(in_months(chosen)), f"{root}/{name}")
     return read_report(spark, f"{root}/average_report_1w")
 
 
