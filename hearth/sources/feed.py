@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from hearth.functions.columns import strip_unicode_space
 from hearth.schema import FEED_COLUMNS, INTEGER_COLUMNS, STRING_COLUMNS, TIMESTAMP_COLUMNS, feed_type
 
-# A tab followed by an even number of double quotes up to the end of the line lies
-# outside any quoted field.  Possessive quantifiers keep the look-ahead linear.
-FIELD_SEPARATOR = r'\t(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-
+# One field, read left to right as in CSV: a field that starts with a quote and has a
+# closing quote right before a tab or the line's end is quoted (doubled quotes inside
+# are literal, tabs belong to it); one whose quote never closes runs to the line's
+# end; any other field runs to the next tab, its quotes literal.  Possessive
+# quantifiers keep the match linear.
+FIELD_PATTERN = r'(?:^|\t)("(?:[^"]++|"")*+"(?=\t|$)|"[^"]*+$|[^\t]*+)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -39,14 +41,15 @@ def split_fields(line: Column) -> Column:
     """The line's fields: split on tabs outside quotes, quotes removed, empty text as NULL.
 
     Most lines have no tab inside quotes, so a plain split is tried first and the
-    quote-aware split runs only for lines where a piece opens a quote it does not close."""
+    quote-aware reading runs only for lines where a piece opens a quote it does not close."""
     def clean_field(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
         text = F.when(quoted, F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f)
         return F.when(text != "", text)
 
     plain = F.split(line, "\t", -1)
-    pieces = F.when(F.exists(plain, _unbalanced), F.split(line, FIELD_SEPARATOR, -1)).otherwise(plain)
+    quoted = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    pieces = F.when(F.exists(plain, _unbalanced), quoted).otherwise(plain)
     return F.transform(pieces, clean_field)
 
 

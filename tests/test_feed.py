@@ -14,18 +14,34 @@ from hearth.sources import feed
 UTC = dt.timezone.utc
 
 
+def _closed_quote_end(line, i):
+    """Index after the closing quote of a quoted field starting at i, or None."""
+    j, n = i + 1, len(line)
+    while j < n:
+        if line[j] == '"':
+            if j + 1 < n and line[j + 1] == '"':
+                j += 2
+                continue
+            return j + 1 if j + 1 == n or line[j + 1] == "\t" else None
+        j += 1
+    return None
+
+
 def py_fields(line):
-    out, cur, quoted = [], [], False
-    for ch in line:
-        if ch == '"':
-            quoted = not quoted
-            cur.append(ch)
-        elif ch == "\t" and not quoted:
-            out.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    out.append("".join(cur))
+    out, i, n = [], 0, len(line)
+    while True:
+        end = None
+        if i < n and line[i] == '"':
+            end = _closed_quote_end(line, i)
+            if end is None and '"' not in line[i + 1:]:
+                end = n
+        if end is None:
+            end = line.find("\t", i)
+            end = n if end < 0 else end
+        out.append(line[i:end])
+        if end >= n:
+            break
+        i = end + 1
     cleaned = []
     for f in out:
         if len(f) >= 2 and f[0] == '"' and f[-1] == '"':
@@ -117,6 +133,9 @@ HAND_MADE = [
     (10, ""),
     (11, _GOOD.replace("\t1.5\t", "\t\t", 1)),
     (12, _GOOD.replace("\t1.5\t", "\t-2.5e3\t", 1)),
+    (13, _GOOD.replace('"A, CA metro area"', '"A, CA metro area')),
+    (14, "\t" + _GOOD),
+    (15, _GOOD.replace('"A, CA metro area"', 'Ab"c, CA')),
 ]
 
 
