@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +35,11 @@ def stored_keys(lake: DataFrame) -> DataFrame:
 
 
 def period_window(incoming: DataFrame):
-    """Least and greatest incoming `period_end` (one small aggregate)."""
-    row = incoming.agg(F.min("period_end").alias("lo"), F.max("period_end").alias("hi")).first()
+    """Least and greatest incoming `period_end` in microseconds since 1970 (one small aggregate).
+
+    As numbers they mean the same in every time zone; as Python times they'd take the local one."""
+    micros = F.unix_micros("period_end")
+    row = incoming.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
     return row["lo"], row["hi"]
 
 
@@ -49,7 +53,7 @@ def candidate_stored(lake: DataFrame, incoming: DataFrame, null_safe: bool = Fal
     if lo is None:
         in_range = F.lit(False)
     else:
-        in_range = F.col("period_end").between(F.lit(lo), F.lit(hi))
+        in_range = F.col("period_end").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
     if null_safe:
         in_range = in_range | F.col("period_end").isNull()
     return lake.where(in_range)
@@ -96,13 +100,12 @@ def appended_rows(incoming: DataFrame, lake: DataFrame, null_safe: bool = False)
     return out.drop("_load_order")
 
 
-def load_counts(incoming: DataFrame, appended: DataFrame) -> DataFrame:
-    """Per landed file: rows extracted and rows appended to the lake."""
+def load_counts(files: DataFrame, incoming: DataFrame, appended: DataFrame) -> DataFrame:
+    """Per landed file of `files`: rows extracted and rows appended to the lake, 0 for a mere header."""
     extracted = incoming.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_extracted"))
     new = appended.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_new"))
-    return extracted.join(new, "file_name", "left").select(
-        "file_name", "rows_extracted", F.coalesce("rows_new", F.lit(0)).cast("bigint").alias("rows_new")
-    )
+    counted = files.select("file_name").distinct().join(extracted, "file_name", "left").join(new, "file_name", "left")
+    return counted.select("file_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_extracted", "rows_new")])
 
 
 APPENDED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("file_name", T.StringType(), True)])
@@ -134,21 +137,27 @@ def ingest(spark: SparkSession, lines: DataFrame, lake_path: str, null_safe: boo
     appended = appended_rows(incoming, lake, null_safe)
     (
         appended.select(*FEED_COLUMNS, "file_name")
-        .repartition("file_name")
+        .hint("rebalance", "file_name")
         .write.mode(mode)
         .partitionBy("file_name")
         .parquet(load_dir)
     )
     written = spark.read.schema(APPENDED_SCHEMA).parquet(load_dir)
-    counts = load_counts(incoming.select("file_name"), written.select("file_name"))
+    counts = load_counts(lines, incoming.select("file_name"), written.select("file_name"))
     return written, counts
 
 
-def read_loads(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Every row appended by loads into the lake at `lake_path`, with its source file."""
-    return spark.read.schema(APPENDED_SCHEMA).parquet(f"{lake_path.rstrip('/')}/loads").select(
-        *FEED_COLUMNS, "file_name"
-    )
+def read_loads(spark: SparkSession, lake_path: str, name: str = "") -> DataFrame:
+    """Every row appended by loads into the lake at `lake_path` whose names begin with `name`, with its
+    source file; no rows if there are no such loads, or none that a compaction left in place."""
+    loads = f"{lake_path.rstrip('/')}/loads"
+    try:
+        rows = spark.read.schema(APPENDED_SCHEMA).option("basePath", loads).parquet(f"{loads}/load={name}*")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], APPENDED_SCHEMA)
+    return rows.select(*FEED_COLUMNS, "file_name")
 
 
 def revised_rows(incoming: DataFrame, lake: DataFrame) -> DataFrame:

@@ -37,14 +37,14 @@ def _mean(c: str):
     return F.avg(c).cast(DECIMAL)
 
 
-def average_report(star: DataFrame, duration: str = "1 weeks") -> DataFrame:
+def average_report(star: DataFrame, duration: str = "1 weeks", key: list[str] = REPORT_KEY) -> DataFrame:
     """Per period, state and metro name: joined row count and six unweighted means.
 
     Decimal means are rounded half up to nine places; the price-drop share is rounded
     before it is scaled to a percentage."""
     return (
         slice_market(star, duration)
-        .groupBy(*REPORT_KEY)
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("count_regions"),
             _mean("median_sale_price").alias("avg_median_sale_price"),
@@ -59,6 +59,42 @@ def average_report(star: DataFrame, duration: str = "1 weeks") -> DataFrame:
     )
 
 
+def metro_report_by_id(clean: DataFrame) -> DataFrame:
+    """The weekly average report with metros told apart by id instead of name.
+
+    Each row carries the name and state of the group's newest row.  `clean` must be
+    deduplicated with the region id among its keys, or namesakes with equal listings merge."""
+    newest = F.struct(
+        F.coalesce(-F.unix_micros(F.col("last_updated").cast("timestamp")), F.lit(2**63 - 1)),
+        F.col("region_name").isNull(), F.col("region_name"), F.col("state_name").isNull(), F.col("state_name"),
+    )
+    key = ["period_begin", "period_end", "region_id"]
+    means = average_report(clean, key=key)
+    names = slice_market(clean, "1 weeks").groupBy(*key).agg(F.min(newest).alias("_newest"))
+    same = [means[c].eqNullSafe(names[c]) for c in key]
+    return means.join(names, same).select(
+        *[means[c] for c in key],
+        "_newest.region_name",
+        "_newest.state_name",
+        F.col("count_regions").alias("count_rows"),
+        *[c for c in means.columns if c.startswith("avg_")],
+    )
+
+
+def supply_demand_balance(star: DataFrame) -> DataFrame:
+    """Weekly new listings per home sold of each metro, and the change against 52 weeks earlier."""
+    both = F.col("adj_avg_new_listings").isNotNull() & F.col("adj_avg_homes_sold").isNotNull()
+    mean = lambda c: F.avg(F.when(both, F.col(c))).cast("double")
+    weekly = slice_market(star, "1 weeks").groupBy("period_begin", "state_name", "region_name").agg(
+        mean("adj_avg_new_listings").alias("new_listings"), mean("adj_avg_homes_sold").alias("homes_sold")
+    ).withColumn("balance", F.try_divide("new_listings", "homes_sold"))
+    before = weekly.select((F.col("period_begin") + F.expr("INTERVAL 364 DAYS")).alias("_then"), F.col("state_name").alias("_state"), F.col("region_name").alias("_region"), F.col("balance").alias("_balance"))
+    same = (F.col("period_begin") == F.col("_then")) & F.col("state_name").eqNullSafe(F.col("_state")) & F.col("region_name").eqNullSafe(F.col("_region"))
+    return weekly.join(before, same, "left").select(
+        "period_begin", "state_name", "region_name", "new_listings", "homes_sold", "balance", (F.col("balance") - F.col("_balance")).alias("balance_yoy")
+    )
+
+
 def peak_order() -> list:
     """Presentation order of the peak reports: highest sale price first, NULLs last."""
     return [F.col("max_median_sale_price").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in REPORT_KEY]

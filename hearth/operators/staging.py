@@ -122,13 +122,14 @@ def _as_decimal_order(c: str) -> Column:
     return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None)).otherwise(F.round(x, 9))
 
 
-def clean_lake(lake: DataFrame, states: DataFrame) -> DataFrame:
+def clean_lake(lake: DataFrame, states: DataFrame, keys: list[str] = CLEAN_KEY) -> DataFrame:
     """The cleaned table straight from stored rows; equal to `clean(standardize(lake), states)`.
 
     Parsing, filtering, the state join and the deduplication run on the stored
     doubles, and the decimal(38,9) casts happen after the shuffle.  Wide decimals
     are the costliest values to move, so the shuffle carries 8-byte doubles, ordered
-    exactly as their decimals would be."""
+    exactly as their decimals would be.  `keys` are the columns by which rows count as
+    duplicates."""
     joined = enrich_state(require_state_code(parse_region(require_active_listings(lake))), states)
     rest = [c for c in CLEAN_COLUMNS if c not in CLEAN_KEY and c not in ("last_updated", "region_id")]
     doubles = {name for name, kind in lake.dtypes if kind == "double"}
@@ -137,7 +138,7 @@ def clean_lake(lake: DataFrame, states: DataFrame) -> DataFrame:
         src = FEED_NAME_OF.get(c, c)
         key = _as_decimal_order(src) if src in doubles else F.col(src)
         order.append(key.asc_nulls_last())
-    survivors = deduplicate(joined, CLEAN_KEY, order)
+    survivors = deduplicate(joined, keys, order)
     added = ("state_code", "state_name", "region", "division")
     return survivors.select(*[F.col(c) if c in added else staged_column(c) for c in CLEAN_COLUMNS])
 

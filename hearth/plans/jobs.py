@@ -318,7 +318,7 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file, rows extracted and rows the insert-only load would append."""
     incoming = landed_rows(spark, tables_dir)
     appended = ingest.appended_rows(incoming, lake_of(spark, tables_dir))
-    return ingest.load_counts(incoming, appended)
+    return ingest.load_counts(lines_of(spark, tables_dir), incoming, appended)
 
 
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,3 +420,21 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for df in counted[1:]:
         out = out.unionByName(df)
     return out
+
+
+def lake_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per landed file of every load, with the range of their keys."""
+    pin_utc(spark)
+    return audits.lake_load_history(spark.read.parquet(f"{tables_dir}/lake_layout.parquet"))
+
+
+def metro_report_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly metro averages by region id, over the lake and the history of metros that share a name."""
+    lake = lake_of(spark, tables_dir).unionByName(read_lake(spark, f"{tables_dir}/market_namesakes.parquet"))
+    clean = staging.clean_lake(lake, states_of(spark, tables_dir), keys=[*staging.CLEAN_KEY, "region_id"])
+    return reports.metro_report_by_id(clean)
+
+
+def supply_demand_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly new listings per home sold of each metro, with the change against a year earlier."""
+    return reports.supply_demand_balance(star_of(spark, tables_dir).joined())

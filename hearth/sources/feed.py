@@ -34,7 +34,9 @@ class FeedFormatError(ValueError):
 
 def _unbalanced(f: Column) -> Column:
     # A piece that opens a quote it does not close: a quoted field held a tab.
-    return f.startswith('"') & ((F.length(f) == 1) | ~f.endswith('"'))
+    # Doubled quotes count as two, so an odd number leaves one open.
+    quotes = F.length(f) - F.length(F.replace(f, F.lit('"'), F.lit("")))
+    return f.startswith('"') & ((quotes % 2 == 1) | ~f.endswith('"'))
 
 
 def split_fields(line: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ def landed_line_stream(spark: SparkSession, landing: str, files_per_batch: int =
     return (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
+        # A file is new until it was read, however old it is.
+        .option("maxFileAge", "36500d")
         .load(landing)
         .select(
             F.lit(None).cast("bigint").alias("line_id"),
@@ -33,13 +37,17 @@ def ingest_stream(spark: SparkSession, landing: str, lake_path: str, checkpoint:
     """Apply the insert-only load to every landed file not yet processed, one batch per file.
 
     Progress lives in `checkpoint`, so a restart resumes after the last finished
-    batch.  Each batch writes to a load folder named by its batch id and replaces it
-    if the batch is replayed, so a replay never appends twice.  Runs until no
+    batch.  Each batch writes to a load folder named by the stream's own id and its batch
+    number and replaces it if the batch is replayed, so a replay never appends twice and
+    streams with other checkpoints never touch each other's rows.  Runs until no
     unprocessed file remains and returns every row the stream's loads appended."""
     pin_utc(spark)
 
+    def stream_id() -> str:
+        return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingest.ingest(spark, batch, lake_path, load_id=f"batch-{batch_id:08d}")
+        ingest.ingest(spark, batch, lake_path, load_id=f"{stream_id()}-{batch_id:08d}")
 
     query = (
         landed_line_stream(spark, landing, files_per_batch)
@@ -49,4 +57,4 @@ def ingest_stream(spark: SparkSession, landing: str, lake_path: str, checkpoint:
         .start()
     )
     query.awaitTermination()
-    return ingest.read_loads(spark, lake_path)
+    return ingest.read_loads(spark, lake_path, stream_id())

@@ -76,6 +76,7 @@ def stream_average_report(spark: SparkSession, lake_files: str, states: DataFram
     query = (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
         .parquet(lake_files)
         .writeStream.foreachBatch(update)
         .option("checkpointLocation", f"{root}/checkpoint")
