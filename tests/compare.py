@@ -7,7 +7,7 @@ import decimal
 import math
 import duckdb
 
-TABLES = ["market_history", "lake_layout", "states", "feed_lines"]
+TABLES = ["market_history", "lake_layout", "states", "feed_lines", "documents"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
