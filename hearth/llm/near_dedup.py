@@ -148,14 +148,14 @@ def _forest(percent: int):
         text = table["text"].take(pa.array(first)).combine_chunks()
         sets = list(shingle_sets(text if isinstance(text, pa.Array) else text.chunk(0)))
         marks = np.array([signature(x) for x in sets])
-        group, a, b = np.arange(len(ids)), [], []
+        group, a, b = table["component"].to_numpy()[first], [], []
         for i in np.flatnonzero(seeks):
             matches = np.count_nonzero(marks == marks[i], axis=1)
             for j in np.argsort(-matches, kind="stable"):
                 if matches[j] < MATCHES:
                     break
                 if group[j] != group[i] and similar(sets[i], sets[j], percent):
-                    group[group == group[j]] = group[i]
+                    group = np.where(group == group[j], group[i], group)
                     a.append(ids[i])
                     b.append(ids[j])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -174,16 +174,20 @@ def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     held = materialize(pairs.mapInArrow(_confirm_pivots(percent), "pivot long, doc_id long, linked boolean"), "pivots")
 
     # Followers that their pivot didn't win may still be linked with each other or with those it won.
-    open_lists = held.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("lost")).where("n > 1 AND lost > 0")
+    # Those whom other pivots brought together needn't be compared, nor groups that are one already.
+    won = held.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    joined = connected_components(won).withColumnRenamed("id", "doc_id")
+    held = materialize(held.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "pivots")
+    open_lists = held.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("lost"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high AND lost > 0")
     open_lists = open_lists.select("pivot", F.ceil(F.col("lost") / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("columns"))
     members = held.join(open_lists, "pivot")
     place = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
-    seekers = members.where(~F.col("linked")).select("pivot", "doc_id", F.lit(True).alias("seeks"), place("rows").alias("row"), every("columns").alias("column"))
-    others = members.select("pivot", "doc_id", F.lit(False).alias("seeks"), every("rows").alias("row"), place("columns").alias("column"))
+    seekers = members.where(~F.col("linked")).select("pivot", "doc_id", "component", F.lit(True).alias("seeks"), place("rows").alias("row"), every("columns").alias("column"))
+    others = members.select("pivot", "doc_id", "component", F.lit(False).alias("seeks"), every("rows").alias("row"), place("columns").alias("column"))
     blocks = seekers.union(others).join(bodies, "doc_id")
     found = blocks.groupBy("pivot", "row", "column").applyInArrow(_forest(percent), "a long, b long")
-    return held.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).union(found)
+    return won.union(found)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
