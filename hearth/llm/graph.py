@@ -17,7 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of a chain's length.  Rounds are stored in the shared checkpoint folder, and
     only a count and a checksum reach the driver.  Self-links and repeated links are fine;
     rows with a NULL end are ignored; no links give no rows."""
-    edges = _tidy(edges.select(F.col("a").alias("u"), F.col("b").alias("v")).where("u IS NOT NULL AND v IS NOT NULL AND u <> v"))
+    # A round reads its edges several times; stored, they are found only once.
+    edges = materialize(_tidy(edges.select(F.col("a").alias("u"), F.col("b").alias("v")).where("u IS NOT NULL AND v IS NOT NULL AND u <> v")), "links")
     state = None
     while True:
         edges = materialize(_small_star(_large_star(edges)), "components")

@@ -148,16 +148,25 @@ def _forest(percent: int):
         text = table["text"].take(pa.array(first)).combine_chunks()
         sets = list(shingle_sets(text if isinstance(text, pa.Array) else text.chunk(0)))
         marks = np.array([signature(x) for x in sets])
+        # Shingles numbered within the block, so that an intersection is a count in a table of flags.
+        values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        size = np.array([len(x) for x in sets])
+        sets, own = np.split(codes, np.cumsum(size)[:-1]), np.zeros(len(values), bool)
         group, a, b = table["component"].to_numpy()[first], [], []
         for i in np.flatnonzero(seeks):
-            matches = np.count_nonzero(marks == marks[i], axis=1)
-            for j in np.argsort(-matches, kind="stable"):
-                if matches[j] < MATCHES:
-                    break
-                if group[j] != group[i] and similar(sets[i], sets[j], percent):
+            matches = (marks == marks[i]).sum(axis=1)
+            fits = 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])
+            near = np.flatnonzero((matches >= MATCHES) & (group != group[i]) & fits)
+            own[sets[i]] = True
+            for j in near[np.argsort(-matches[near], kind="stable")]:
+                if group[j] == group[i]:
+                    continue
+                common = np.count_nonzero(own[sets[j]])
+                if 100 * common >= percent * (size[i] + size[j] - common):
                     group = np.where(group == group[j], group[i], group)
                     a.append(ids[i])
                     b.append(ids[j])
+            own[sets[i]] = False
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return run
