@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.schema import FEED_COLUMNS, FEED_SCHEMA, STATES_SCHEMA
-from hearth.sources.tables import folder_bytes, replace_table
+from hearth.sources.tables import finish_swap, folder_bytes, replace_table
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ def read_lake(spark: SparkSession, path: str, skip_folder: str | None = None) ->
     """Read the lake with the fixed 40-column feed schema imposed on the files.
 
     Files in sub-folders (one per load) are included, except those under a folder
-    named `skip_folder`; values are unchanged and NaN stays NaN."""
+    named `skip_folder`; values are unchanged and NaN stays NaN.  A replacement of the
+    lake that was stopped halfway is completed first."""
+    finish_swap(spark, path)
     rows = spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
     if skip_folder:
         rows = rows.where(~F.col("_metadata.file_path").contains(f"/{skip_folder}/"))

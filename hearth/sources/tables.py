@@ -47,12 +47,29 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a replacement of the table at `path` that stopped between its two renames.
+
+    The old version is renamed away only after the new one is completely written.  So where
+    the table is missing and both lie beside it under one id, the new one only needs its name."""
+    fs, hpath = _fs(spark, path.rstrip("/"))
+    if fs.exists(hpath) or hpath.getParent() is None or not fs.exists(hpath.getParent()):
+        return
+    beside = {status.getPath().getName() for status in fs.listStatus(hpath.getParent())}
+    name = hpath.getName()
+    for old in sorted(beside):
+        new = old.replace(f"{name}.replaced-", f"{name}.staging-", 1)
+        if old.startswith(f"{name}.replaced-") and new in beside:
+            _rename(spark, f"{hpath.getParent()}/{new}", str(hpath))
+            return
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` as the new full version of the table at `path` and return it read back.
 
     The rows go to a staging folder first; the old version is renamed away only after
     the write has committed, so a failed run leaves the old table in place."""
-    spark = df.sparkSession
+    spark, path = df.sparkSession, path.rstrip("/")
     token = uuid.uuid4().hex[:12]
     staging = f"{path}.staging-{token}"
     writer = df.write.mode("errorifexists")
