@@ -12,8 +12,9 @@ documents are linked when their sets' Jaccard similarity reaches a threshold.  T
    frequency table of fixed size makes it a good one.
 4. Each list is joined to its smallest document, its pivot, and pairs that agree in enough
    coordinates are confirmed on the full sets.  Members that a pivot didn't win are held
-   against the other members of its lists, in blocks of bounded size that return
-   links of a spanning forest, never all pairs.
+   against the other members of its lists, in blocks of bounded size: first by signature,
+   which names the members that agree with any other, then these on their full sets.  Blocks
+   return links of a spanning forest, never all pairs.  Only texts of agreeing documents move.
 5. Links and classes make connected components.
 """
 
@@ -84,8 +85,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _values(column: pa.Array) -> np.ndarray:
     """A 64-bit name for each coordinate with its value, a row per document."""
-    rows = np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, COORDINATES)
-    return mixed((rows.astype(np.uint64) << np.uint64(8)) | np.arange(COORDINATES, dtype=np.uint64))
+    return mixed((_marks(column).astype(np.uint64) << np.uint64(8)) | np.arange(COORDINATES, dtype=np.uint64))
 
 
 def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +128,29 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def _marks(column: pa.Array) -> np.ndarray:
+    """Signatures as rows of coordinates."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+
+
+def _compare_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        agrees = (_marks(batch["signature"]) == _marks(batch["pivot_signature"])).sum(axis=1) >= MATCHES
+        yield pa.record_batch([batch["pivot"], batch["doc_id"], pa.array(agrees)], ["pivot", "doc_id", "agrees"])
+
+
+def _agreeing(table: pa.Table) -> pa.Table:
+    """The rows of one block whose document may be linked with one of another component in it."""
+    ids, first, row = np.unique(table["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    marks, group = _marks(table["signature"])[first], table["component"].to_numpy()[first]
+    found = np.zeros(len(ids), bool)
+    for i in np.unique(row[table["seeks"].to_numpy()]):
+        near = ((marks == marks[i]).sum(axis=1) >= MATCHES) & (group != group[i])
+        found |= near
+        found[i] |= near.any()
+    return table.drop_columns("signature").filter(pa.array(found[row]))
+
+
 def _confirm_pivots(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,11 +199,15 @@ def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the documents of `classes` as all links between them would."""
     postings = materialize(_postings(classes), "postings")
     lists = postings.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    followers = materialize(postings.join(lists, "value").where("doc_id <> pivot").select("pivot", "doc_id").distinct(), "followers")
-    wanted = materialize(followers.select("doc_id").union(followers.select("pivot")).distinct(), "candidates")
+    followers = postings.join(lists, "value").where("doc_id <> pivot").select("pivot", "doc_id").distinct()
+    marks = classes.select("doc_id", "signature")
+    compared = followers.join(marks, "doc_id").join(marks.toDF("pivot", "pivot_signature"), "pivot")
+    followers = materialize(compared.mapInArrow(_compare_pivots, "pivot long, doc_id long, agrees boolean"), "followers")
+    near = followers.where("agrees").drop("agrees")
+    wanted = materialize(near.select("doc_id").union(near.select("pivot")).distinct(), "candidates")
     bodies = materialize(texts.join(wanted, "doc_id", "left_semi"), "bodies")
-    pairs = followers.join(bodies, "doc_id").join(bodies.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-    held = materialize(pairs.mapInArrow(_confirm_pivots(percent), "pivot long, doc_id long, linked boolean"), "pivots")
+    pairs = near.join(bodies, "doc_id").join(bodies.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    held = materialize(pairs.mapInArrow(_confirm_pivots(percent), "pivot long, doc_id long, linked boolean").union(followers.where("NOT agrees").select("pivot", "doc_id", F.lit(False))), "pivots")
 
     # Followers that their pivot didn't win may still be linked with each other or with those it won.
     # Those whom other pivots brought together needn't be compared, nor groups that are one already.
@@ -194,7 +221,10 @@ def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
     seekers = members.where(~F.col("linked")).select("pivot", "doc_id", "component", F.lit(True).alias("seeks"), place("rows").alias("row"), every("columns").alias("column"))
     others = members.select("pivot", "doc_id", "component", F.lit(False).alias("seeks"), every("rows").alias("row"), place("columns").alias("column"))
-    blocks = seekers.union(others).join(bodies, "doc_id")
+    blocks = seekers.union(others).join(marks, "doc_id").groupBy("pivot", "row", "column")
+    blocks = materialize(blocks.applyInArrow(_agreeing, "doc_id long, pivot long, component long, seeks boolean, row long, column long"), "blocks")
+    wanted = materialize(blocks.select("doc_id").distinct(), "candidates")
+    blocks = blocks.join(materialize(texts.join(wanted, "doc_id", "left_semi"), "bodies"), "doc_id")
     found = blocks.groupBy("pivot", "row", "column").applyInArrow(_forest(percent), "a long, b long")
     return won.union(found)
 
