@@ -4,23 +4,26 @@ A document's set holds its distinct shingles: runs of five words, A-Z in lower c
 documents are linked when their sets' Jaccard similarity reaches a threshold.  The search:
 
 1. Documents with equal sets form a class; one of each class goes on.
-2. A signature of 64 coordinates is taken of each set.  Linked documents agree in at least
-   34 of them, but for one pair in three million at a similarity of exactly 0.8.
+2. A signature of 64 coordinates is taken of each set.  Linked documents agree in a least
+   number of them that the threshold sets (34 at 0.8, 38 at 0.85), but for one pair in three
+   million whose similarity is exactly the threshold.
 3. Documents are posted under coordinate-value pairs.  Whoever shares 34 of 64 values shares
    one of any 31, so each document is posted only under its 31 rarest (the prefix); the long
    lists that common passages make are skipped.  Any fixed order of the values is right; a
    frequency table of fixed size makes it a good one.
 4. Each list is joined to its smallest document, its pivot, and pairs that agree in enough
-   coordinates are confirmed on the full sets.  Members that a pivot didn't win are held
-   against the other members of its lists, in blocks of bounded size: first by signature,
-   which names the members that agree with any other, then these on their full sets.  Blocks
-   return links of a spanning forest, never all pairs.  Only texts of agreeing documents move.
+   coordinates are confirmed on the full sets.  These links make components.  Members outside
+   the largest component of a list are held against the others of the list, in blocks of
+   bounded size: first by signature, which names the members that agree with any of another
+   component, then these on their full sets.  Blocks return links of a spanning forest, never
+   all pairs.  Only texts of agreeing documents move.
 5. Links and classes make connected components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +36,8 @@ from hearth.sources.tables import materialize
 
 SHINGLE_WORDS = 5
 COORDINATES = 64
-MATCHES = 34
-PREFIX = COORDINATES - MATCHES + 1
+#: Share of the pairs at exactly the threshold whose signatures may agree too little to be found.
+MISSED = 1 / 3e6
 #: Counters of the frequency table that orders coordinate values; its size doesn't grow with the data.
 COUNTERS = 1 << 20
 #: Documents of one side of a comparison block.
@@ -45,6 +48,16 @@ _FLIP = _RANDOM.integers(0, 1 << 32, COORDINATES, dtype=np.uint32)[:, None]
 _FACTOR = _RANDOM.integers(0, 1 << 32, COORDINATES, dtype=np.uint32)[:, None] | np.uint32(1)
 
 
+def least_matches(percent: int) -> int:
+    """In how many coordinates documents of this similarity agree, but for a share of MISSED."""
+    chance, missed = percent / 100, 0.0
+    for matches in range(COORDINATES):
+        missed += comb(COORDINATES, matches) * chance**matches * (1 - chance) ** (COORDINATES - matches)
+        if missed > MISSED:
+            return matches
+    return COORDINATES
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a text of fewer words has itself as its
     one shingle, a text without words or NULL has none."""
@@ -96,11 +109,12 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
 
 
-def _postings(classes: DataFrame) -> DataFrame:
+def _postings(classes: DataFrame, matches: int) -> DataFrame:
     """(value, doc_id) for the rarest coordinate values of each document."""
     table = classes.select("signature").mapInArrow(_count_values, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(COUNTERS, np.int64)
     frequency[table["slot"].to_numpy()] = table["n"].to_numpy()
+    prefix = COORDINATES - matches + 1
     # Ranks instead of counts leave the order as it is and fit four bytes.
     shared = classes.sparkSession.sparkContext.broadcast(np.unique(frequency, return_inverse=True)[1].astype(np.uint32))
 
@@ -108,9 +122,9 @@ def _postings(classes: DataFrame) -> DataFrame:
         for batch in batches:
             values = _values(batch["signature"])
             rank = shared.value[(values % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-            order = np.argsort((rank << np.uint64(32)) | (values >> np.uint64(32)), axis=1)[:, :PREFIX]
+            order = np.argsort((rank << np.uint64(32)) | (values >> np.uint64(32)), axis=1)[:, :prefix]
             yield pa.record_batch(
-                [pa.array(np.take_along_axis(values, order, 1).ravel().view(np.int64)), pa.array(np.repeat(batch["doc_id"].to_numpy(), PREFIX))],
+                [pa.array(np.take_along_axis(values, order, 1).ravel().view(np.int64)), pa.array(np.repeat(batch["doc_id"].to_numpy(), prefix))],
                 ["value", "doc_id"],
             )
 
@@ -133,22 +147,29 @@ def _marks(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, COORDINATES)
 
 
-def _compare_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        agrees = (_marks(batch["signature"]) == _marks(batch["pivot_signature"])).sum(axis=1) >= MATCHES
-        yield pa.record_batch([batch["pivot"], batch["doc_id"], pa.array(agrees)], ["pivot", "doc_id", "agrees"])
+def _compare_pivots(matches: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            agrees = (_marks(batch["signature"]) == _marks(batch["pivot_signature"])).sum(axis=1) >= matches
+            yield pa.record_batch([batch["pivot"], batch["doc_id"], pa.array(agrees)], ["pivot", "doc_id", "agrees"])
 
+    return run
 
-def _agreeing(table: pa.Table) -> pa.Table:
+
+def _agreeing(matches: int):
     """The rows of one block whose document may be linked with one of another component in it."""
-    ids, first, row = np.unique(table["doc_id"].to_numpy(), return_index=True, return_inverse=True)
-    marks, group = _marks(table["signature"])[first], table["component"].to_numpy()[first]
-    found = np.zeros(len(ids), bool)
-    for i in np.unique(row[table["seeks"].to_numpy()]):
-        near = ((marks == marks[i]).sum(axis=1) >= MATCHES) & (group != group[i])
-        found |= near
-        found[i] |= near.any()
-    return table.drop_columns("signature").filter(pa.array(found[row]))
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, first, row = np.unique(table["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+        marks, group = _marks(table["signature"])[first], table["component"].to_numpy()[first]
+        found = np.zeros(len(ids), bool)
+        for i in np.unique(row[table["seeks"].to_numpy()]):
+            near = ((marks == marks[i]).sum(axis=1) >= matches) & (group != group[i])
+            found |= near
+            found[i] |= near.any()
+        return table.drop_columns("signature").filter(pa.array(found[row]))
+
+    return run
 
 
 def _confirm_pivots(percent: int):
@@ -160,7 +181,7 @@ def _confirm_pivots(percent: int):
     return run
 
 
-def _forest(percent: int):
+def _forest(percent: int, least: int):
     """Links that connect the documents of one block as all its links would."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -179,7 +200,7 @@ def _forest(percent: int):
         for i in np.flatnonzero(seeks):
             matches = (marks == marks[i]).sum(axis=1)
             fits = 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])
-            near = np.flatnonzero((matches >= MATCHES) & (group != group[i]) & fits)
+            near = np.flatnonzero((matches >= least) & (group != group[i]) & fits)
             own[sets[i]] = True
             for j in near[np.argsort(-matches[near], kind="stable")]:
                 if group[j] == group[i]:
@@ -197,35 +218,39 @@ def _forest(percent: int):
 
 def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the documents of `classes` as all links between them would."""
-    postings = materialize(_postings(classes), "postings")
+    matches = least_matches(percent)
+    postings = materialize(_postings(classes, matches), "postings")
     lists = postings.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     followers = postings.join(lists, "value").where("doc_id <> pivot").select("pivot", "doc_id").distinct()
     marks = classes.select("doc_id", "signature")
     compared = followers.join(marks, "doc_id").join(marks.toDF("pivot", "pivot_signature"), "pivot")
-    followers = materialize(compared.mapInArrow(_compare_pivots, "pivot long, doc_id long, agrees boolean"), "followers")
+    followers = materialize(compared.mapInArrow(_compare_pivots(matches), "pivot long, doc_id long, agrees boolean"), "followers")
     near = followers.where("agrees").drop("agrees")
     wanted = materialize(near.select("doc_id").union(near.select("pivot")).distinct(), "candidates")
     bodies = materialize(texts.join(wanted, "doc_id", "left_semi"), "bodies")
     pairs = near.join(bodies, "doc_id").join(bodies.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
     held = materialize(pairs.mapInArrow(_confirm_pivots(percent), "pivot long, doc_id long, linked boolean").union(followers.where("NOT agrees").select("pivot", "doc_id", F.lit(False))), "pivots")
 
-    # Followers that their pivot didn't win may still be linked with each other or with those it won.
-    # Those whom other pivots brought together needn't be compared, nor groups that are one already.
+    # Documents of one list may still be linked where they are in different components.  Of two
+    # such documents one at least is outside the list's largest component: these seek the others.
     won = held.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     joined = connected_components(won).withColumnRenamed("id", "doc_id")
-    held = materialize(held.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "pivots")
-    open_lists = held.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("lost"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high AND lost > 0")
-    open_lists = open_lists.select("pivot", F.ceil(F.col("lost") / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("columns"))
-    members = held.join(open_lists, "pivot")
+    held = materialize(held.join(joined, "doc_id", "left").select("pivot", "doc_id", F.coalesce("component", "doc_id").alias("component")), "pivots")
+    parts = held.groupBy("pivot", "component").agg(F.count("*").alias("n"))
+    lists = parts.groupBy("pivot").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest")).where("n > largest.n")
+    lists = lists.select("pivot", F.col("largest.component").alias("largest"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("columns"))
+    # Signatures are joined once to each member, before members are copied to their blocks.
+    members = materialize(held.join(lists, "pivot").join(marks, "doc_id"), "members")
     place = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
-    seekers = members.where(~F.col("linked")).select("pivot", "doc_id", "component", F.lit(True).alias("seeks"), place("rows").alias("row"), every("columns").alias("column"))
-    others = members.select("pivot", "doc_id", "component", F.lit(False).alias("seeks"), every("rows").alias("row"), place("columns").alias("column"))
-    blocks = seekers.union(others).join(marks, "doc_id").groupBy("pivot", "row", "column")
-    blocks = materialize(blocks.applyInArrow(_agreeing, "doc_id long, pivot long, component long, seeks boolean, row long, column long"), "blocks")
+    kept = ["pivot", "doc_id", "component", "signature"]
+    seekers = members.where("component <> largest").select(*kept, F.lit(True).alias("seeks"), place("rows").alias("row"), every("columns").alias("column"))
+    others = members.select(*kept, F.lit(False).alias("seeks"), every("rows").alias("row"), place("columns").alias("column"))
+    blocks = seekers.union(others).groupBy("pivot", "row", "column")
+    blocks = materialize(blocks.applyInArrow(_agreeing(matches), "pivot long, doc_id long, component long, seeks boolean, row long, column long"), "blocks")
     wanted = materialize(blocks.select("doc_id").distinct(), "candidates")
     blocks = blocks.join(materialize(texts.join(wanted, "doc_id", "left_semi"), "bodies"), "doc_id")
-    found = blocks.groupBy("pivot", "row", "column").applyInArrow(_forest(percent), "a long, b long")
+    found = blocks.groupBy("pivot", "row", "column").applyInArrow(_forest(percent, matches), "a long, b long")
     return won.union(found)
 
 
@@ -234,8 +259,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
 
     Returns doc_id, n_shingles, component_id (the smallest id of the group) and kept (whether
     it is this one), one row for each row of `docs`; other columns are ignored, whatever
-    their names.  `percent` must be 80 or more, as the signatures' match threshold is set
-    for that.  NULL, empty and blank texts have no shingles and stay alone.  Texts with
+    their names.  `percent` must be 80 or more: below that, signatures of 64 coordinates tell too little.  NULL, empty and blank texts have no shingles and stay alone.  Texts with
     equal sets are linked; repeated rows of one id are one document and get equal results.
     An empty table gives an empty result."""
     if not 80 <= percent <= 100:
