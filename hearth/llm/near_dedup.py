@@ -40,8 +40,9 @@ COORDINATES = 64
 MISSED = 1 / 3e6
 #: Counters of the frequency table that orders coordinate values; its size doesn't grow with the data.
 COUNTERS = 1 << 20
-#: Documents of one side of a comparison block.
-BLOCK = 256
+#: Most documents, and about the most shingles, of one side of a comparison block.
+BLOCK = 1024
+BLOCK_SHINGLES = 1 << 17
 
 _RANDOM = np.random.default_rng(20)
 _FLIP = _RANDOM.integers(0, 1 << 32, COORDINATES, dtype=np.uint32)[:, None]
@@ -151,7 +152,7 @@ def _compare_pivots(matches: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             agrees = (_marks(batch["signature"]) == _marks(batch["pivot_signature"])).sum(axis=1) >= matches
-            yield pa.record_batch([batch["pivot"], batch["doc_id"], pa.array(agrees)], ["pivot", "doc_id", "agrees"])
+            yield pa.record_batch([batch["pivot"], batch["doc_id"], batch["n_shingles"], pa.array(agrees)], ["pivot", "doc_id", "n_shingles", "agrees"])
 
     return run
 
@@ -223,22 +224,25 @@ def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     lists = postings.groupBy("value").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     followers = postings.join(lists, "value").where("doc_id <> pivot").select("pivot", "doc_id").distinct()
     marks = classes.select("doc_id", "signature")
-    compared = followers.join(marks, "doc_id").join(marks.toDF("pivot", "pivot_signature"), "pivot")
-    followers = materialize(compared.mapInArrow(_compare_pivots(matches), "pivot long, doc_id long, agrees boolean"), "followers")
-    near = followers.where("agrees").drop("agrees")
+    compared = followers.join(classes.select("doc_id", "signature", "n_shingles"), "doc_id").join(marks.toDF("pivot", "pivot_signature"), "pivot")
+    followers = materialize(compared.mapInArrow(_compare_pivots(matches), "pivot long, doc_id long, n_shingles long, agrees boolean"), "followers")
+    near = followers.where("agrees").select("pivot", "doc_id")
     wanted = materialize(near.select("doc_id").union(near.select("pivot")).distinct(), "candidates")
     bodies = materialize(texts.join(wanted, "doc_id", "left_semi"), "bodies")
     pairs = near.join(bodies, "doc_id").join(bodies.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-    held = materialize(pairs.mapInArrow(_confirm_pivots(percent), "pivot long, doc_id long, linked boolean").union(followers.where("NOT agrees").select("pivot", "doc_id", F.lit(False))), "pivots")
+    confirmed = materialize(pairs.mapInArrow(_confirm_pivots(percent), "pivot long, doc_id long, linked boolean"), "confirmed")
 
     # Documents of one list may still be linked where they are in different components.  Of two
     # such documents one at least is outside the list's largest component: these seek the others.
-    won = held.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    won = confirmed.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     joined = connected_components(won).withColumnRenamed("id", "doc_id")
-    held = materialize(held.join(joined, "doc_id", "left").select("pivot", "doc_id", F.coalesce("component", "doc_id").alias("component")), "pivots")
-    parts = held.groupBy("pivot", "component").agg(F.count("*").alias("n"))
-    lists = parts.groupBy("pivot").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest")).where("n > largest.n")
-    lists = lists.select("pivot", F.col("largest.component").alias("largest"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("columns"))
+    held = followers.join(joined, "doc_id", "left").select("pivot", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    held = materialize(held, "components")
+    parts = held.groupBy("pivot", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    lists = parts.groupBy("pivot").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "component", "size")).alias("largest")).where("n > largest.n")
+    sides = lambda n, size: F.greatest(F.ceil(n / BLOCK), F.least(n, F.ceil(size / BLOCK_SHINGLES)))
+    n, size = F.col("n"), F.col("size")
+    lists = lists.select("pivot", F.col("largest.component").alias("largest"), sides(n - F.col("largest.n"), size - F.col("largest.size")).alias("rows"), sides(n, size).alias("columns"))
     # Signatures are joined once to each member, before members are copied to their blocks.
     members = materialize(held.join(lists, "pivot").join(marks, "doc_id"), "members")
     place = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts))
