@@ -23,8 +23,11 @@ from hearth.sources.tables import materialize
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of an entity that may reveal it.
 NEAR_WORDS = 5
-#: Share of an entity's information from which a word reveals it, and documents that must have both.
-DISCLOSURE, LEAST_DOCUMENTS = 0.9, 3
+#: Share of an entity's information from which a word reveals it.
+DISCLOSURE = 0.9
+#: Documents that each word counts as having besides its own, with entities as often as in all documents.
+#: They keep the estimate for a word of one or two documents from being certain.
+PRIOR_DOCUMENTS = 0.5
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -121,12 +124,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = materialize(texts.mapInArrow(_find, f"doc_id long, spans {_FINDING}, company {_COMPANY}"), "entities")
     near = found.where(F.size("company") > 0).select("doc_id", F.explode("company").alias("x")).select("doc_id", "x.*")
     pairs = near.select("doc_id", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    pairs = materialize(pairs.where(F.col("n_both") >= LEAST_DOCUMENTS), "company")
+    pairs = materialize(pairs, "company")
     known = near.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     everything = F.lit(max(found.count(), 1)).cast("double")
     shared = pairs.join(known, "entity").join(_term_documents(texts, materialize(pairs.select("term").distinct(), "terms")), "term")
-    information = F.log(F.col("n_both") * everything / (F.col("n_entity") * F.col("n_term")))
-    telling = shared.where(information >= DISCLOSURE * F.log(everything / F.col("n_entity"))).where(everything > F.col("n_entity")).select("entity", "term")
+    rarity = everything / F.col("n_entity")
+    information = F.log((F.col("n_both") * rarity + PRIOR_DOCUMENTS) / (F.col("n_term") + PRIOR_DOCUMENTS))
+    telling = shared.where(information >= DISCLOSURE * F.log(rarity)).where(rarity > 1).select("entity", "term")
     terms = near.join(telling, ["entity", "term"]).select("doc_id", F.struct(F.lit(len(KINDS) - 1).alias("kind"), "start", "end").alias("span"))
     terms = terms.groupBy("doc_id").agg(F.collect_set("span").alias("terms"))
     joint = F.concat("spans", F.coalesce("terms", F.array().cast(_FINDING)))

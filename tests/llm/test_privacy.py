@@ -47,3 +47,12 @@ def test_words_that_reveal_an_entity(documents):
     text = {r.doc_id: r.text for r in privacy.redact(docs, found).collect()}
     assert "the [TERM] office has mail [EMAIL] and" in text[0] and text[202] == "é [IP]" and text[200] == ""
     assert privacy.find_personal_data(documents([])).collect() == []
+
+
+def test_entities_of_one_or_two_documents_are_judged(documents):
+    filler = "the office has mail and more text"
+    rows = [(i, filler) for i in range(200)]
+    rows += [(300, f"{filler} quillon has mail joe@example.org and more"), (301, f"{filler} marwick has mail ann@example.org and more"), (302, f"{filler} marwick has mail ann@example.org and more")]
+    found = {r.doc_id: r.spans for r in privacy.find_personal_data(documents(rows)).collect()}
+    text = dict(rows)
+    assert [{text[i][s.start : s.end] for s in found[i] if s.kind == 4} for i in (300, 301, 302, 0)] == [{"quillon"}, {"marwick"}, {"marwick"}, set()]
