@@ -56,3 +56,14 @@ def test_entities_of_one_or_two_documents_are_judged(documents):
     found = {r.doc_id: r.spans for r in privacy.find_personal_data(documents(rows)).collect()}
     text = dict(rows)
     assert [{text[i][s.start : s.end] for s in found[i] if s.kind == 4} for i in (300, 301, 302, 0)] == [{"quillon"}, {"marwick"}, {"marwick"}, set()]
+
+
+def test_revealing_words_are_marked_wherever_they_stand(documents):
+    filler = "the office has mail and more text "
+    text = f"Lee {filler * 20} mail joe@example.org and +49 30 1234567 {filler * 60} and LEE"
+    found = {r.doc_id: r.spans for r in privacy.find_personal_data(documents([(i, filler) for i in range(200)] + [(300, text), (301, None)])).collect()}
+    assert [text[s.start : s.end] for s in found[300] if s.kind == 4] == ["Lee", "LEE"]
+    # A word that mostly stands in other documents reveals nothing, also if it is near the address in all that have both.
+    rows = [(i, filler + "lee" * (i % 4 == 0)) for i in range(200)] + [(300, text)]
+    found = {r.doc_id: r.spans for r in privacy.find_personal_data(documents(rows)).collect()}
+    assert not [s for s in found[300] if text[s.start : s.end].lower() == "lee"]
