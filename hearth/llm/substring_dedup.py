@@ -8,6 +8,10 @@ windows are sorted to find the smallest document that has each of them.
 Where several documents of a batch hold the same string, all but the smallest of them are settled
 on the spot and only the smallest travels.  So a passage in a third of all documents reaches its
 bucket about once a batch.
+
+Strings at a passage's edges also hold words of their own document, so they all travel.  A minimiser
+that a sample shows to be frequent therefore has no single bucket: its strings are spread over
+all tasks, which list their windows, and the smallest document of each is found by aggregation.
 """
 
 from __future__ import annotations
@@ -20,10 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.words import SPACE, Words, run_hashes, words
+from hearth.llm.words import SPACE, Words, mixed, run_hashes, words
 from hearth.sources.tables import materialize
 
 WINDOW_WORDS, MINIMISER_WORDS = 50, 8
+#: Strings from which a minimiser is frequent, as estimated from one of so many documents.
+FREQUENT_STRINGS, SAMPLED = 4096, 16
 
 
 def _minimisers(hashes: np.ndarray) -> np.ndarray:
@@ -50,9 +56,10 @@ def _packed(chunk: Words) -> tuple[bytes, np.ndarray]:
     return data[kept].tobytes(), starts
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, first, minimiser, packed) of each run of windows; the strings of settled ones are NULL,
-    and theirs alone have `words`, the number of words to remove from `first` on."""
+def _runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(doc_id, first, minimiser, part, packed) of each run of windows; the strings of settled ones are NULL,
+    and theirs alone have `words`, the number of words to remove from `first` on.  Runs of
+    `frequent` minimisers are dealt to parts from 1 on, all others are in part 0."""
     for batch in batches:
         ids = batch["doc_id"].to_numpy()
         for chunk in words(batch["text"]):
@@ -75,25 +82,23 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if smallest.setdefault(string, doc) > doc:
                     smallest[string] = doc
             settled = np.fromiter((smallest[s] < d for s, d in zip(strings, owner.tolist())), bool, len(strings))
+            place, minimiser = first - chunk.bounds[row[first]], least[first].view(np.int64)
+            part = 1 + (mixed(owner.astype(np.uint64) + mixed(place.astype(np.uint64))) >> np.uint64(48)).astype(np.int64)
             yield pa.record_batch(
                 [
                     pa.array(owner),
-                    pa.array(first - chunk.bounds[row[first]]),
-                    pa.array(least[first].view(np.int64)),
+                    pa.array(place),
+                    pa.array(minimiser),
+                    pa.array(np.where(np.isin(minimiser, frequent), part, 0)),
                     pa.array(strings, pa.binary(), mask=settled),
                     pa.array(last - first, mask=~settled),
                 ],
-                ["doc_id", "first", "minimiser", "packed", "words"],
+                ["doc_id", "first", "minimiser", "part", "packed", "words"],
             )
 
 
-def _repeats(rows: pa.Table) -> pa.Table:
-    """The stretches of each string whose windows a smaller document has too, with those already settled."""
-    settled = rows.filter(pc.is_null(rows["packed"])).select(["doc_id", "first", "words"])
-    rows = rows.filter(pc.is_valid(rows["packed"]))
-    if not len(rows):
-        return settled
-    ids, first = rows["doc_id"].to_numpy(), rows["first"].to_numpy()
+def _windows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each window of the strings: its hash, the row of its string, and its place in that."""
     column = rows["packed"].combine_chunks()
     column = (column.chunk(0) if isinstance(column, pa.ChunkedArray) else column).cast(pa.string())
     hashes, row, place = [], [], []
@@ -104,7 +109,17 @@ def _repeats(rows: pa.Table) -> pa.Table:
         hashes.append(runs[keep])
         row.append(own[keep] + chunk.first)
         place.append((np.arange(len(runs)) - chunk.bounds[own])[keep])
-    hashes, row, place = np.concatenate(hashes), np.concatenate(row), np.concatenate(place)
+    return np.concatenate(hashes), np.concatenate(row), np.concatenate(place)
+
+
+def _repeats(rows: pa.Table) -> pa.Table:
+    """The stretches of each string whose windows a smaller document has too, with those already settled."""
+    settled = rows.filter(pc.is_null(rows["packed"])).select(["doc_id", "first", "words"])
+    rows = rows.filter(pc.is_valid(rows["packed"]))
+    if not len(rows):
+        return settled
+    ids, first = rows["doc_id"].to_numpy(), rows["first"].to_numpy()
+    hashes, row, place = _windows(rows)
     order = np.argsort(hashes, kind="stable")
     group = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
     owner = ids[row]
@@ -119,20 +134,44 @@ def _repeats(rows: pa.Table) -> pa.Table:
     return pa.concat_tables([settled, again])
 
 
+def _listed(rows: pa.Table) -> pa.Table:
+    """Stretches already settled, and each window of the other strings with its hash."""
+    settled = rows.filter(pc.is_null(rows["packed"])).select(["doc_id", "first", "words"])
+    rows = rows.filter(pc.is_valid(rows["packed"]))
+    if not len(rows):
+        return settled
+    hashes, row, place = _windows(rows)
+    windows = {"doc_id": rows["doc_id"].to_numpy()[row], "first": rows["first"].to_numpy()[row] + place, "words": np.full(len(row), WINDOW_WORDS), "window": hashes.view(np.int64)}
+    return pa.concat_tables([settled, pa.table(windows)], promote_options="default")
+
+
 def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings come ordered by minimiser; a minimiser's last rows wait for the next batch."""
+    """Strings come ordered by minimiser; a minimiser's last rows wait for the next batch.  Those of
+    frequent minimisers don't wait: their windows are listed, to be compared across tasks."""
     waiting: list[pa.RecordBatch] = []
+
+    def out(found: pa.Table) -> list[pa.RecordBatch]:
+        if "window" not in found.column_names:
+            found = found.append_column("window", pa.nulls(len(found), pa.int64()))
+        return found.to_batches(100_000)
+
     for batch in batches:
+        spread = pc.greater(batch["part"], 0)
+        for at in range(0, batch.num_rows, 1000):
+            rows = pa.Table.from_batches([batch.slice(at, 1000)]).filter(spread.slice(at, 1000))
+            if len(rows):
+                yield from out(_listed(rows))
+        batch = batch.filter(pc.invert(spread))
         if not batch.num_rows:
             continue
         keys = batch["minimiser"].to_numpy()
         cut = int(np.searchsorted(keys, keys[-1]))
         if cut or (waiting and waiting[-1]["minimiser"][-1].as_py() != keys[-1]):
-            yield from _repeats(pa.Table.from_batches([*waiting, batch.slice(0, cut)])).to_batches()
+            yield from out(_repeats(pa.Table.from_batches([*waiting, batch.slice(0, cut)])))
             waiting = []
         waiting.append(batch.slice(cut))
     if waiting:
-        yield from _repeats(pa.Table.from_batches(waiting)).to_batches()
+        yield from out(_repeats(pa.Table.from_batches(waiting)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,12 +197,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
 
+def _find_runs(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    return texts.mapInArrow(lambda batches: _runs(batches, frequent), "doc_id long, first long, minimiser long, part long, packed binary, words long")
+
+
+def _frequent_minimisers(texts: DataFrame) -> np.ndarray:
+    """Minimisers of very many strings.  Which ones are found decides only where their windows are compared."""
+    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    counts = _find_runs(sample, np.zeros(0, np.int64)).groupBy("minimiser").agg(F.count("*").alias("n"))
+    return counts.where(F.col("n") * SAMPLED >= FREQUENT_STRINGS).select("minimiser").toArrow()["minimiser"].to_numpy()
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, first, words): stretches of words, counted from 0, in which every window of 50 words
     also starts in a document with a smaller id.  Stretches may overlap."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = texts.mapInArrow(_runs, "doc_id long, first long, minimiser long, packed binary, words long")
-    return runs.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(_sort_buckets, "doc_id long, first long, words long")
+    runs = _find_runs(texts, _frequent_minimisers(texts)).repartition("minimiser", "part").sortWithinPartitions("minimiser")
+    found = materialize(runs.mapInArrow(_sort_buckets, "doc_id long, first long, words long, window long"), "windows")
+    windows = found.where("window IS NOT NULL")
+    least = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    # Stored, so that the join can split a window that very many documents have.
+    least = materialize(least.where("most > least").select("window", "least"), "least")
+    again = windows.join(least, "window").where("doc_id > least")
+    return found.where("window IS NULL").select("doc_id", "first", "words").union(again.select("doc_id", "first", "words"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

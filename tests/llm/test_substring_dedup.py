@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from hearth.llm import substring_dedup
 
 
@@ -37,3 +39,17 @@ def test_equals_search_of_all_windows(documents):
 
 def test_empty_table(documents):
     assert substring_dedup.remove_repeats(documents([])).collect() == []
+
+
+def test_strings_of_a_passage_in_most_documents_are_spread(documents, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "FREQUENT_STRINGS", 40)
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    rng = random.Random(3)
+    fresh = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = fresh(70)
+    rows = [(i, " ".join(fresh(rng.randrange(40)) + passage[rng.randrange(5) :] + fresh(rng.randrange(40)))) for i in rng.sample(range(1000), 150)]
+    docs = documents(rows)
+    runs = substring_dedup._find_runs(docs.select("doc_id", "text"), substring_dedup._frequent_minimisers(docs))
+    together = runs.groupBy("minimiser", "part").count().agg(F.max("count")).first()[0]
+    assert together < 40 <= runs.groupBy("minimiser").count().agg(F.max("count")).first()[0]
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in substring_dedup.remove_repeats(docs).collect()} == by_search(rows)
