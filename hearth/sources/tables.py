@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth.session import run_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -89,8 +91,32 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage like a checkpoint, so a lost executor never recomputes the
     upstream work, but computes the rows once and stores them columnar and
     compressed.  Spark's row checkpoint would compute them twice."""
-    from hearth.session import run_folder
-
     path = f"{run_folder(df.sparkSession, name)}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class WorkTables:
+    """Intermediate tables of one job, in a new folder of the shared checkpoint folder.
+
+    For steps that repeat: each version of a table replaces the last, so that the job needs
+    room for two of them however many steps it takes."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, run_folder(spark, name)
+        self.paths: dict[str, str] = {}
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write `df` as the table `name` and return it read back.  Its earlier version may be what `df`
+        reads; it is deleted once the new one is complete."""
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        self.drop(name)
+        self.paths[name] = path
+        return self.spark.read.parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete the table `name`, if this job has stored it."""
+        if old := self.paths.pop(name, None):
+            fs, hpath = _fs(self.spark, old)
+            fs.delete(hpath, True)
