@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import analytics, audits, dashboard, ingest, models, reports, staging
+from hearth.operators import analytics, audits, constraints, dashboard, history, ingest, markets, models, reports, staging
 from hearth.plans import refresh
 from hearth.plans.marts import Star, checkpointed_star
 from hearth.session import pin_utc, run_folder
@@ -17,7 +17,7 @@ from hearth.sources import feed
 from hearth.sources import lake as lake_tables
 from hearth.sources.lake import lake_snapshot_as_of as lake_snapshot
 from hearth.sources.lake import read_lake, spread, state_lookup as read_states
-from hearth.sources.tables import replace_table
+from hearth.sources.tables import materialize, replace_table
 
 
 def lake_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,3 +438,25 @@ def metro_report_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def supply_demand_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly new listings per home sold of each metro, with the change against a year earlier."""
     return reports.supply_demand_balance(star_of(spark, tables_dir).joined())
+
+
+def region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of each region's name and state code, written as a table."""
+    return _stored(history.region_history(clean(spark, tables_dir)), "region_history")
+
+
+def mart_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results of the data tests over the dimensions and the fact, one row for each."""
+    model = star_of(spark, tables_dir)
+    tables = {"dim_region": model.dim_region, "dim_region_type": model.dim_region_type, "dim_state": model.dim_state, "fact": model.fact, "states": states_of(spark, tables_dir)}
+    return constraints.check_tables(tables, constraints.MART_CONSTRAINTS)
+
+
+def comparable_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five markets most like each metro, with the change in active listings of both."""
+    return markets.comparable_markets(materialize(metro_report_by_id(spark, tables_dir), "metro_report"))
+
+
+def seasonal_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale prices and sales of each state by calendar month, against their level of a year."""
+    return markets.seasonal_pattern(metro_report_by_id(spark, tables_dir))
