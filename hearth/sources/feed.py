@@ -1,24 +1,24 @@
 """Reading landed tab-separated feed files.
 
-A landed file is a header line followed by one row per line.  Fields are split on
-tabs outside double quotes and bound to the 40 feed columns by position, never by
-header name.  Each field is checked against its column's type with built-in
-expressions, so the whole parse runs inside Spark's generated code."""
+A landed file is a header line followed by one row per line.  Spark's CSV reader splits a
+line into text fields, which are bound to the 40 feed columns by position, never by header name.
+Each is then checked against its column's type with built-in expressions, as the feed's types are
+stricter than the reader's: it knows which text isn't a number, not only that a line has some."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.functions.columns import strip_unicode_space
 from hearth.schema import FEED_COLUMNS, INTEGER_COLUMNS, STRING_COLUMNS, TIMESTAMP_COLUMNS, feed_type
 
-# One field, read left to right as in CSV: a field that starts with a quote and has a
-# closing quote right before a tab or the line's end is quoted (doubled quotes inside
-# are literal, tabs belong to it); one whose quote never closes runs to the line's
-# end; any other field runs to the next tab, its quotes literal.  Possessive
-# quantifiers keep the match linear.
-FIELD_PATTERN = r'(?:^|\t)("(?:[^"]++|"")*+"(?=\t|$)|"[^"]*+$|[^\t]*+)'
+# A line as a row of text, by Spark's CSV reader: tabs inside quotes belong to their field, doubled
+# quotes stand for one, and a quote that never closes reaches the line's end.
+MALFORMED = "_malformed"
+LINE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in [*FEED_COLUMNS, MALFORMED]])
+LINE_FORMAT = {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -32,27 +32,11 @@ class FeedFormatError(ValueError):
     """A strict read met a malformed feed line."""
 
 
-def _unbalanced(f: Column) -> Column:
-    # A piece that opens a quote it does not close: a quoted field held a tab.
-    # Doubled quotes count as two, so an odd number leaves one open.
-    quotes = F.length(f) - F.length(F.replace(f, F.lit('"'), F.lit("")))
-    return f.startswith('"') & ((quotes % 2 == 1) | ~f.endswith('"'))
-
-
 def split_fields(line: Column) -> Column:
-    """The line's fields: split on tabs outside quotes, quotes removed, empty text as NULL.
-
-    Most lines have no tab inside quotes, so a plain split is tried first and the
-    quote-aware reading runs only for lines where a piece opens a quote it does not close."""
-    def clean_field(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        text = F.when(quoted, F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f)
-        return F.when(text != "", text)
+    """The line's fields by feed column, all as text and NULL where empty or missing.
 
-    plain = F.split(line, "\t", -1)
-    quoted = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    pieces = F.when(F.exists(plain, _unbalanced), quoted).otherwise(plain)
-    return F.transform(pieces, clean_field)
+    Where a line has other than 40 fields, `_malformed` holds the line."""
+    return F.from_csv(line, F.lit(LINE_SCHEMA.simpleString()), LINE_FORMAT)
 
 
 def _timestamp(text: Column) -> Column:
@@ -76,22 +60,17 @@ def parse_field(name: str, text: Column) -> Column:
     return F.when(text.rlike(DOUBLE_TEXT), text.try_cast("double"))
 
 
-def is_header(lines: DataFrame) -> Column:
-    """Line 1 of a file; for lines without numbers, a line whose first field is the first column name."""
-    first = F.upper(F.trim(F.regexp_replace(F.substring_index(F.col("line"), "\t", 1), '"', "")))
-    by_content = first == F.lit(FEED_COLUMNS[0].upper())
-    return F.coalesce(F.col("line_number") == 1, by_content)
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines that carry a row: not a header, not empty.  Adds their `fields` array."""
-    return lines.where(~is_header(lines) & (F.col("line") != "")).withColumn(
-        "fields", split_fields(F.col("line"))
-    )
+    """Lines that carry a row: not a file's first, which is its header, and not empty.  Adds their `fields`.
 
+    Lines without a number come from readers that leave headers out.  Fields come as a generator's one
+    row, as Spark would split a line anew for every filter that it moves below a plain column."""
+    rows = lines.where((F.coalesce(F.col("line_number"), F.lit(0)) != 1) & (F.col("line") != ""))
+    return rows.select("*", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
 
-def _typed(fields: Column) -> list[Column]:
-    return [parse_field(name, F.get(fields, i)).alias(name) for i, name in enumerate(FEED_COLUMNS)]
+
+def _typed() -> list[Column]:
+    return [parse_field(name, F.col("fields")[name]).alias(name) for name in FEED_COLUMNS]
 
 
 def read_feed(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_number")) -> DataFrame:
@@ -99,17 +78,16 @@ def read_feed(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_numb
 
     Missing trailing fields are NULL and extra fields are ignored; invalid cells are NULL."""
     rows = data_lines(lines)
-    return rows.select(*_typed(F.col("fields")), *keep)
+    return rows.select(*_typed(), *keep)
 
 
-def _first_bad_column(fields: Column) -> Column:
+def _first_bad_column() -> Column:
     """Name of the first non-empty field that is not valid for its column, by position."""
     checks = []
-    for i, name in enumerate(FEED_COLUMNS):
-        if name in STRING_COLUMNS:
-            continue
-        text = F.get(fields, i)
-        checks.append(F.when(text.isNotNull() & parse_field(name, text).isNull(), F.lit(name)))
+    for name in FEED_COLUMNS:
+        if name not in STRING_COLUMNS:
+            text = F.col("fields")[name]
+            checks.append(F.when(text.isNotNull() & parse_field(name, text).isNull(), F.lit(name)))
     return F.coalesce(*checks)
 
 
@@ -119,8 +97,8 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
     'field_count' when a line has other than 40 fields; otherwise 'bad_value' and the
     first column whose non-empty text is invalid for its type."""
     rows = data_lines(lines)
-    wrong_count = F.size("fields") != EXPECTED_FIELDS
-    bad = _first_bad_column(F.col("fields"))
+    wrong_count = F.col("fields")[MALFORMED].isNotNull()
+    bad = _first_bad_column()
     return rows.select(
         "line_id",
         "file_name",
@@ -173,21 +151,27 @@ def header_check(lines: DataFrame) -> DataFrame:
     )
 
 
-def landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of landed text files (plain or compressed) under `path`.
+#: Reads a text file's lines as they are, each as one field, but for the first, which is the header.
+RAW_LINES = {"header": "true", "sep": "\u0001", "quote": "", "escape": "", "mode": "PERMISSIVE"}
+
 
-    File name and modification time come from the file metadata.  Line numbers are
-    not known for split text files, so headers are recognized by their content."""
-    text = spark.read.text(path)
-    return text.select(
+def as_landed(lines: DataFrame) -> DataFrame:
+    """Lines read from files by RAW_LINES, with the name and modification time of their file.  They have no numbers,
+    as a large file is read in parts."""
+    return lines.select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_number"),
-        F.col("value").alias("line"),
+        "line",
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
 
 
+def landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of landed text files (plain or compressed) under `path`, without each file's header."""
+    return as_landed(spark.read.schema("line string").options(**RAW_LINES).csv(path))
+
+
 def read_feed_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Typed feed rows from landed tab-separated files (plain or gzip) under `path`.
 

@@ -5,30 +5,22 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hearth.operators import ingest
 from hearth.session import pin_utc
+from hearth.sources.feed import RAW_LINES, as_landed
 
 
 def landed_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines of newly landed feed files, oldest file first, `files_per_batch` files at a time.
-
-    File name and landing time come from the file metadata; headers are recognized
-    by content since a split text file carries no line numbers."""
-    return (
-        spark.readStream.format("text")
+    """Lines of newly landed feed files without their headers, oldest file first, `files_per_batch` files at a time."""
+    return as_landed(
+        spark.readStream.format("csv")
+        .schema("line string")
+        .options(**RAW_LINES)
         .option("maxFilesPerTrigger", files_per_batch)
         # A file is new until it was read, however old it is.
         .option("maxFileAge", "36500d")
         .load(landing)
-        .select(
-            F.lit(None).cast("bigint").alias("line_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.lit(None).cast("bigint").alias("line_number"),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
     )
 
 

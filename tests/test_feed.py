@@ -1,6 +1,7 @@
 """Feed parsing checked against a plain-Python reading of the same rules."""
 
 import datetime as dt
+import gzip
 import math
 import os
 import re
@@ -14,40 +15,23 @@ from hearth.sources import feed
 UTC = dt.timezone.utc
 
 
-def _closed_quote_end(line, i):
-    """Index after the closing quote of a quoted field starting at i, or None."""
-    j, n = i + 1, len(line)
-    while j < n:
-        if line[j] == '"':
-            if j + 1 < n and line[j + 1] == '"':
-                j += 2
-                continue
-            return j + 1 if j + 1 == n or line[j + 1] == "\t" else None
-        j += 1
-    return None
-
-
 def py_fields(line):
-    out, i, n = [], 0, len(line)
-    while True:
-        end = None
-        if i < n and line[i] == '"':
-            end = _closed_quote_end(line, i)
-            if end is None and '"' not in line[i + 1:]:
-                end = n
-        if end is None:
-            end = line.find("\t", i)
-            end = n if end < 0 else end
-        out.append(line[i:end])
-        if end >= n:
+    """Fields of a line, read from left to right.  One that starts with a quote goes on to the first tab after
+    its closing quote; if other text comes before that tab, its quotes stay."""
+    out, i = [], 0
+    while i <= len(line):
+        quoted = re.match(r'"((?:[^"]|"")*+)"([^\t]*)', line[i:])
+        if quoted:
+            out.append(quoted[0] if quoted[2] else quoted[1].replace('""', '"'))
+            i += quoted.end() + 1
+        elif re.match(r'"[^"]*$', line[i:]):
+            out.append(line[i + 1 :])
             break
-        i = end + 1
-    cleaned = []
-    for f in out:
-        if len(f) >= 2 and f[0] == '"' and f[-1] == '"':
-            f = f[1:-1].replace('""', '"')
-        cleaned.append(f if f != "" else None)
-    return cleaned
+        else:
+            end = line.find("\t", i) % (len(line) + 1)
+            out.append(line[i:end])
+            i = end + 1
+    return [f if f != "" else None for f in out]
 
 
 def py_timestamp(text):
@@ -136,6 +120,9 @@ HAND_MADE = [
     (13, _GOOD.replace('"A, CA metro area"', '"A, CA metro area')),
     (14, "\t" + _GOOD),
     (15, _GOOD.replace('"A, CA metro area"', 'Ab"c, CA')),
+    (16, _GOOD.replace("2024-01-01", "", 1).replace('"A, CA metro area"', '"Tab\there, CA"')),
+    (17, _GOOD.replace("2024-01-01\t2024-01-07", "\t", 1).replace('"metro"', '"me\ttro"')),
+    (18, _GOOD.replace("2024-01-01", '""', 1).replace('"A, CA metro area"', '"A ""x""\tB, CA"')),
 ]
 
 
@@ -185,6 +172,9 @@ def test_hand_made_cells(spark):
     assert rows[7]["period_end"] == dt.datetime(2024, 1, 7)
     assert rows[8]["median_sale_ppsf"] is None and rows[8]["last_updated"] is None and rows[8]["region_id"] == 101
     assert rows[12]["adjusted_average_new_listings"] == -2500.0
+    assert (rows[16]["period_begin"], rows[16]["region_name"], rows[16]["region_id"]) == (None, "Tab\there, CA", 101)
+    assert (rows[17]["region_type"], rows[17]["region_type_id"]) == ("me\ttro", 2)
+    assert rows[18]["region_name"] == 'A "x"\tB, CA'
     assert 10 not in rows and 1 not in rows
 
 
@@ -195,6 +185,17 @@ def test_strict_read_fails_on_malformed_lines(spark):
     assert feed.read_feed_strict(clean_lines).count() == 3
 
 
+def test_headers_are_known_by_their_place(spark, tmp_path):
+    header = "\t".join(c.upper() for c in FEED_COLUMNS)
+    (tmp_path / "renamed.tsv").write_text(header.replace("PERIOD_BEGIN", "WEEK_BEGIN") + "\n" + _GOOD + "\n\n" + HAND_MADE[2][1] + "\n")
+    with gzip.open(tmp_path / "packed.tsv.gz", "wt") as out:
+        out.write(header + "\r\n" + _GOOD + "\r\n")
+    (tmp_path / "empty.tsv").write_text("")
+    found = feed.read_feed_files(spark, str(tmp_path)).collect()
+    assert sorted((r.file_name, r.region_name) for r in found) == [("packed.tsv.gz", "A, CA metro area"), ("renamed.tsv", "A, CA metro area"), ("renamed.tsv", 'Mount\tUlis, "Q", ZG')]
+    assert all(r.last_updated == dt.datetime(2024, 1, 10, 12, 34, 56, 789000) for r in found)
+
+
 def test_header_check(spark, tables):
     lines = spark.read.parquet(os.path.join(tables, "sf0.001", "feed_lines.parquet"))
     got = feed.header_check(lines).collect()

@@ -11,7 +11,6 @@ from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from hearth.operators import audits, ingest, reports
 from hearth.plans import jobs
 from hearth.schema import FEED_COLUMNS, FEED_SCHEMA
-from hearth.sources.feed import split_fields
 from hearth.streaming.ingest_stream import ingest_stream
 
 
@@ -59,11 +58,6 @@ def test_a_file_with_only_a_header_is_counted(spark):
     assert sorted(map(tuple, ingest.load_counts(files, rows, rows.limit(1)).collect())) == [("a", 2, 1), ("b", 0, 0)]
 
 
-def test_doubled_quote_before_a_tab(spark):
-    line = '"A ""x""\tB, CA"\t7\t"C ""y"""'
-    assert spark.range(1).select(split_fields(F.lit(line))).first()[0] == ['A "x"\tB, CA', "7", 'C "y"']
-
-
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
 def test_load_history_equals_sql(spark, tables, size):
     folder = os.path.join(tables, size)
