@@ -12,14 +12,14 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.schema import FEED_COLUMNS, FEED_KEY, FEED_METRICS, FEED_SCHEMA
 from hearth.sources.feed import read_feed
 from hearth.sources.lake import read_lake_if_present
-from hearth.sources.tables import replace_table
+from hearth.sources.tables import materialize, replace_table
 
 
 def _has_null_key() -> Column:
@@ -111,12 +111,18 @@ def load_counts(files: DataFrame, incoming: DataFrame, appended: DataFrame) -> D
 APPENDED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("file_name", T.StringType(), True)])
 
 
+def _counts_of_files(names: list[str]) -> list[Column]:
+    """Counts of the rows of each file, to be taken while rows pass by."""
+    return [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col("file_name") == name).alias(f"file_{i}") for i, name in enumerate(names)]]
+
+
 def ingest(spark: SparkSession, lines: DataFrame, lake_path: str, null_safe: bool = False,
            load_id: str | None = None):
     """Append landed feed rows with unseen keys to the lake at `lake_path`.
 
     Returns `(appended, counts)`: the appended rows read back (40 feed columns and
-    `file_name`) and rows extracted and new per file.  Only a missing lake means a
+    `file_name`) and rows extracted and new per file.  Both are counted while the rows are
+    written, and stored beside the lake (see `read_load_counts`).  Only a missing lake means a
     first load; an unreadable lake fails the write and nothing is appended.  The new
     rows go to one folder `loads/load=<id>` inside the lake, one sub-folder per source file,
     committed by a single write, so a rerun appends no stored non-NULL key again.
@@ -124,27 +130,33 @@ def ingest(spark: SparkSession, lines: DataFrame, lake_path: str, null_safe: boo
     With a `load_id` the load folder is named by it: running the same load again
     (say, a stream batch replayed after a failure) ignores and replaces that folder's
     earlier output instead of adding to it."""
+    lake_path = lake_path.rstrip("/")
     if load_id is None:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-        load_dir = f"{lake_path.rstrip('/')}/loads/load={stamp}-{uuid.uuid4().hex[:8]}"
-        mode = "errorifexists"
+        load_id, mode = f"{stamp}-{uuid.uuid4().hex[:8]}", "errorifexists"
         lake = read_lake_if_present(spark, lake_path)
     else:
-        load_dir = f"{lake_path.rstrip('/')}/loads/load={load_id}"
-        lake = read_lake_if_present(spark, lake_path, skip_folder=f"load={load_id}")
         mode = "overwrite"
-    incoming = read_feed(lines, keep=("file_name", "landed_at"))
-    appended = appended_rows(incoming, lake, null_safe)
-    (
-        appended.select(*FEED_COLUMNS, "file_name")
-        .hint("rebalance", "file_name")
-        .write.mode(mode)
-        .partitionBy("file_name")
-        .parquet(load_dir)
+        lake = read_lake_if_present(spark, lake_path, skip_folder=f"load={load_id}")
+    load_dir = f"{lake_path}/loads/load={load_id}"
+    # One name per landed file.
+    names = [r.file_name for r in lines.select("file_name").distinct().collect()]
+    extracted, new = Observation("rows_extracted"), Observation("rows_new")
+    incoming = read_feed(lines, keep=("file_name", "landed_at")).observe(extracted, *_counts_of_files(names))
+    appended = appended_rows(materialize(incoming, "landed_rows"), lake, null_safe)
+    # Counted after the last shuffle, where a lost executor makes no row pass twice.
+    writing = appended.select(*FEED_COLUMNS, "file_name").hint("rebalance", "file_name").observe(new, *_counts_of_files(names))
+    writing.write.mode(mode).partitionBy("file_name").parquet(load_dir)
+    counts = spark.createDataFrame(
+        [(name, extracted.get[f"file_{i}"], new.get[f"file_{i}"]) for i, name in enumerate(names)], "file_name string, rows_extracted bigint, rows_new bigint"
     )
-    written = spark.read.schema(APPENDED_SCHEMA).parquet(load_dir)
-    counts = load_counts(lines, incoming.select("file_name"), written.select("file_name"))
-    return written, counts
+    counts.coalesce(1).write.mode(mode).parquet(f"{lake_path}.load_counts/load={load_id}")
+    return spark.read.schema(APPENDED_SCHEMA).parquet(load_dir), counts
+
+
+def read_load_counts(spark: SparkSession, lake_path: str) -> DataFrame:
+    """(load, file_name, rows_extracted, rows_new) of every load into the lake at `lake_path`."""
+    return spark.read.schema("file_name string, rows_extracted bigint, rows_new bigint, load string").parquet(f"{lake_path.rstrip('/')}.load_counts")
 
 
 def read_loads(spark: SparkSession, lake_path: str, name: str = "") -> DataFrame:

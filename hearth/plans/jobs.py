@@ -423,9 +423,15 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lake_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per landed file of every load, with the range of their keys."""
+    """Rows per landed file of every load, with the range of their keys, from a copy of the lake's keys that
+    lies in a folder for each load and file."""
     pin_utc(spark)
-    return audits.lake_load_history(spark.read.parquet(f"{tables_dir}/lake_layout.parquet"))
+    layout = spark.read.parquet(f"{tables_dir}/lake_layout.parquet")
+    folders = ["load_folder", "file_name"]
+    path = f"{run_folder(spark, 'load_history')}/keys"
+    layout.write.partitionBy(*folders).parquet(path)
+    # The names come from the folders, as text even where they look like dates.
+    return audits.lake_load_history(spark.read.schema(layout.schema).parquet(path))
 
 
 def metro_report_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:

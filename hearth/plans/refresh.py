@@ -7,7 +7,9 @@ change.  Every table is replaced only once its new version is completely written
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import ingest, reports, star
@@ -23,10 +25,12 @@ from hearth.plans.marts import (
     write_star,
 )
 from hearth.schema import FEED_COLUMNS
-from hearth.sources.lake import publish_consolidated, read_consolidated, read_lake
-from hearth.sources.tables import materialize, replace_table
+from hearth.sources.feed import read_feed
+from hearth.sources.lake import consolidated_layout, publish_consolidated, read_consolidated, read_lake, with_period_month
+from hearth.sources.tables import finish_swap, materialize, path_exists, replace_table
 
 REPORT_NAMES = ["peak_report_1w", "peak_report_4w", "peak_report_12w", "average_report_1w"]
+DIMENSION_KEYS = {"dim_region": "region_id", "dim_region_type": "region_type_id", "dim_state": "state_code"}
 STAR_TABLES = ["clean", "fact", "dim_region", "dim_region_type", "dim_state"]
 
 
@@ -90,15 +94,56 @@ def _stored_star(spark: SparkSession, root: str) -> Star:
     return Star(t["clean"], t["fact"], t["dim_region"], t["dim_region_type"], t["dim_state"])
 
 
-def overwrite_months(df: DataFrame, path: str) -> None:
-    """Replace the month partitions present in `df` (it carries `period_month`),
-    leaving other months as they are; each is swapped in once its files are committed."""
+def overwrite_months(df: DataFrame, path: str, months: list) -> None:
+    """Replace the partitions of `months` by the rows of `df` (it carries `period_month`), leaving other
+    months as they are; each is swapped in once its files are committed.  A month without rows becomes empty."""
+    spark, written = df.sparkSession, Observation("rows_by_month")
+    rows = [F.count_if(F.col("period_month").eqNullSafe(F.lit(m))).alias(f"month_{i}") for i, m in enumerate(months)]
     (
-        df.write.mode("overwrite")
+        df.where(in_months(months))
+        .observe(written, F.count(F.lit(1)).alias("rows"), *rows)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period_month")
         .parquet(path)
     )
+    for i, month in enumerate(months):
+        partition = f"{path}/period_month={'__HIVE_DEFAULT_PARTITION__' if month is None else month}"
+        if not written.get[f"month_{i}"] and path_exists(spark, partition):
+            spark.createDataFrame([], df.drop("period_month").schema).write.mode("overwrite").parquet(partition)
+
+
+class Rebuilds:
+    """Months of a warehouse that runs have begun to change, until all its tables are rebuilt for them.
+
+    A run lists its months before it changes anything.  If it stops, the next run finds them
+    here and rebuilds them with its own."""
+
+    SCHEMA = "run string, month date, done boolean"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.path = spark, f"{root}/rebuilds"
+
+    def _append(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+    def begin(self, months: list) -> str:
+        run = uuid.uuid4().hex
+        if months:
+            self._append([(run, month, False) for month in months])
+        return run
+
+    def finish(self, *runs: str) -> None:
+        if runs:
+            self._append([(run, None, True) for run in runs])
+
+    def open(self) -> tuple[list, list[str]]:
+        """The months still to be rebuilt, and the runs that listed them."""
+        if not path_exists(self.spark, self.path):
+            return [], []
+        log = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+        rows = log.where("NOT done").join(log.where("done").select("run"), "run", "left_anti").select("run", "month").distinct().collect()
+        return sorted({r.month for r in rows}, key=lambda m: (m is None, m)), sorted({r.run for r in rows})
 
 
 def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -106,50 +151,61 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return old.exceptAll(new).unionByName(new.exceptAll(old)).select(key).distinct()
 
 
+def _months_of(rows: DataFrame) -> list:
+    """The months in which rows of the lake lie.  One value per calendar month, so the list stays small."""
+    return [r.period_month for r in with_period_month(rows).select("period_month").distinct().collect()]
+
+
 def refresh_reports_incremental(
     spark: SparkSession, lines: DataFrame, lake_path: str, states: DataFrame, root: str
 ) -> DataFrame:
-    """Weekly refresh that rewrites only the months a load can change.
+    """Weekly refresh that reads and rewrites only the months a load can change.
 
     Deduplication groups never span two weeks, so only the months of the appended
-    rows are cleaned again and their cleaned and fact partitions replaced.  The small
+    rows are published and cleaned again, and their fact partitions replaced.  The small
     dimensions are rebuilt from the stored cleaned table.  Each report is recomputed
     for those months plus every month holding a row of a region, region type or state
-    whose dimension rows changed (a renamed region changes all its weeks), and only
-    those month partitions are replaced, each once its new files are committed.
-    Afterwards every table equals a full rebuild.  Returns the weekly average report."""
-    old = _stored_star(spark, root)
+    whose dimension rows changed (a renamed region changes all its weeks).  Months are
+    listed before they change, so that a run which stops at any point is completed
+    by the next.  Afterwards every table equals a full rebuild.  Returns the weekly
+    average report."""
+    for name in ("consolidated", *STAR_TABLES, *REPORT_NAMES):
+        finish_swap(spark, f"{root}/{name}")
+    rebuilds = Rebuilds(spark, root)
+    landed = rebuilds.begin(_months_of(read_feed(lines)))
     appended, _ = ingest.ingest(spark, lines, lake_path)
-    publish_consolidated(read_lake(spark, lake_path), f"{root}/consolidated")
-    # One value per calendar month, so the list stays small whatever the load size.
-    touched = [r[0] for r in standardize(appended).select(_month().alias("m")).distinct().collect()]
-    if touched:
-        consolidated = spark.read.parquet(f"{root}/consolidated").where(in_months(touched))
-        recleaned = clean_lake(consolidated.select(*FEED_COLUMNS), states)
-        overwrite_months(by_month(recleaned), f"{root}/clean")
-        cleaned = read_star_table(spark, root, "clean")
-        overwrite_months(by_month(star.fact(cleaned)).where(in_months(touched)), f"{root}/fact")
-    cleaned = read_star_table(spark, root, "clean")
-    fresh = star_from_clean(cleaned)
-    months = set(touched)
-    for dim, key in (
-        ("dim_region", "region_id"),
-        ("dim_region_type", "region_type_id"),
-        ("dim_state", "state_code"),
-    ):
-        changed = materialize(changed_keys(getattr(old, dim), getattr(fresh, dim), key), f"changed_{dim}")
-        facts = read_star_table(spark, root, "fact")
+    # Most landed rows are stored already; only the months of new ones change.
+    rebuilds.begin(_months_of(appended))
+    rebuilds.finish(landed)
+    months, _ = rebuilds.open()
+    if months:
+        _rebuild_months(spark, lake_path, states, root, months)
+    fresh, facts, renamed = star_from_clean(read_star_table(spark, root, "clean")), read_star_table(spark, root, "fact"), set()
+    for dim, key in DIMENSION_KEYS.items():
+        changed = materialize(changed_keys(read_star_table(spark, root, dim), getattr(fresh, dim), key), f"changed_{dim}")
         hit = facts.join(changed, facts[key].eqNullSafe(changed[key]), "left_semi")
-        months |= {r[0] for r in hit.select(_month().alias("m")).distinct().collect()}
+        renamed |= {r.month for r in hit.select(_month().alias("month")).distinct().collect()}
+    rebuilds.begin([m for m in renamed if m not in months])
+    for dim in DIMENSION_KEYS:
         replace_table(getattr(fresh, dim), f"{root}/{dim}")
-    model = _stored_star(spark, root)
+    months, runs = rebuilds.open()
     if months:
-        chosen = sorted(months, key=lambda m: (m is None, m))
-        for name, df in report_frames(model).items():
-            overwrite_months(df.withColumn("period_month", _month()).where(in_months(chosen)), f"{root}/{name}")
+        for name, df in report_frames(_stored_star(spark, root)).items():
+            overwrite_months(df.withColumn("period_month", _month()), f"{root}/{name}", months)
+    rebuilds.finish(*runs)
     return read_report(spark, f"{root}/average_report_1w")
 
 
+def _rebuild_months(spark: SparkSession, lake_path: str, states: DataFrame, root: str, months: list) -> None:
+    """Publish, clean and store the facts of some months of the lake anew."""
+    lake = with_period_month(read_lake(spark, lake_path)).where(in_months(months))
+    overwrite_months(consolidated_layout(lake), f"{root}/consolidated", months)
+    published = spark.read.parquet(f"{root}/consolidated").where(in_months(months))
+    overwrite_months(by_month(clean_lake(published.select(*FEED_COLUMNS), states)), f"{root}/clean", months)
+    cleaned = spark.read.parquet(f"{root}/clean").where(in_months(months))
+    overwrite_months(by_month(star.fact(cleaned.drop("period_month"))), f"{root}/fact", months)
+
+
 def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Report keys added, removed or changed between two versions of the weekly report.
 

@@ -4,32 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.operators import reports
 from hearth.operators.staging import clean_lake
 from hearth.plans.marts import Star, star_from_clean
-from hearth.plans.refresh import changed_keys, in_months
-from hearth.schema import FEED_SCHEMA
+from hearth.plans.refresh import DIMENSION_KEYS, changed_keys, in_months, overwrite_months
+from hearth.schema import FEED_COLUMNS, FEED_SCHEMA
 from hearth.session import pin_utc
-from hearth.sources.lake import read_lake
+from hearth.sources.lake import with_period_month
 from hearth.sources.tables import path_exists, replace_table
 
-DIMENSIONS = {"dim_region": "region_id", "dim_region_type": "region_type_id", "dim_state": "state_code"}
+RECEIVED_SCHEMA = T.StructType([*FEED_SCHEMA, T.StructField("period_month", T.DateType()), T.StructField("batch", T.LongType())])
 
 
 def _month() -> Column:
     return F.trunc(F.to_date("period_begin"), "month")
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period_month")
-        .parquet(path)
-    )
-
-
 def stream_average_report(spark: SparkSession, lake_files: str, states: DataFrame, root: str,
                           files_per_batch: int = 1) -> DataFrame:
     """Keep the weekly average report at `root/average_report_1w` current as lake files arrive.
@@ -49,18 +41,19 @@ def stream_average_report(spark: SparkSession, lake_files: str, states: DataFram
     report_path = f"{root}/average_report_1w"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{received}/batch-{batch_id:08d}")
+        # Stored by month, so that a batch reads what was received for its own months only.
+        landed = with_period_month(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+        landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period_month", "batch").parquet(received)
         # One value per calendar month, so the list stays small whatever the batch size.
         touched = [r[0] for r in batch.select(_month().alias("m")).distinct().collect()]
         if not touched:
             return
-        rows = read_lake(spark, received).withColumn("period_month", _month()).where(in_months(touched))
-        recleaned = clean_lake(rows.drop("period_month"), states).withColumn("period_month", _month())
-        _overwrite_months(recleaned, clean_path)
+        rows = spark.read.schema(RECEIVED_SCHEMA).parquet(received).where(in_months(touched))
+        overwrite_months(clean_lake(rows.select(*FEED_COLUMNS), states).withColumn("period_month", _month()), clean_path, touched)
 
         model: Star = star_from_clean(spark.read.parquet(clean_path).drop("period_month"))
         months = set(touched)
-        for dim, key in DIMENSIONS.items():
+        for dim, key in DIMENSION_KEYS.items():
             fresh = getattr(model, dim)
             if path_exists(spark, f"{root}/{dim}"):
                 changed = changed_keys(spark.read.parquet(f"{root}/{dim}"), fresh, key)
@@ -69,8 +62,8 @@ def stream_average_report(spark: SparkSession, lake_files: str, states: DataFram
             else:
                 months |= {r[0] for r in model.fact.select(_month().alias("m")).distinct().collect()}
         report = reports.average_report(model.joined()).withColumn("period_month", _month())
-        _overwrite_months(report.where(in_months(sorted(months, key=lambda m: (m is None, m)))), report_path)
-        for dim in DIMENSIONS:
+        overwrite_months(report, report_path, sorted(months, key=lambda m: (m is None, m)))
+        for dim in DIMENSION_KEYS:
             replace_table(getattr(model, dim), f"{root}/{dim}")
 
     query = (

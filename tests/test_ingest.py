@@ -71,7 +71,11 @@ def test_load_laws(spark, tables):
     appended, counts = ingest.ingest(spark, lines, path)
     n = appended.count()
     assert n == counts.agg(F.sum("rows_new")).first()[0]
+    assert sorted(map(tuple, counts.select("file_name", "rows_extracted").collect())) == sorted(map(tuple, feed.read_feed(lines).groupBy("file_name").count().collect()))
     again, _ = ingest.ingest(spark, lines, path)
+    stored = ingest.read_load_counts(spark, path)
+    assert stored.select("load").distinct().count() == 2
+    assert stored.agg(F.sum("rows_new")).first()[0] == ingest.read_loads(spark, path).count() == n + again.count()
     missing = F.lit(False)
     for c in FEED_KEY:
         missing = missing | F.col(c).isNull()
