@@ -60,10 +60,8 @@ def star_join(
     """Rejoin the fact to its dimensions by plain equality, keeping unmatched fact rows.
 
     A fact row gets one output row per matching combination, so an id known under
-    two names appears under both.  Dimensions are broadcast only when their size has
-    been measured: adaptive execution sees each dimension's size once its distinct
-    stage has run and switches to a broadcast join only below the broadcast
-    threshold; a larger dimension stays a shuffle join."""
+    two names appears under both.  Dimensions read from storage are broadcast if their
+    files are small enough; a larger one stays a shuffle join."""
     t = region_types.alias("t")
     r = regions.alias("r")
     s = states.select("state_code", "state_name").alias("s")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import reports, star
 from hearth.operators.staging import clean_lake
+from hearth.sources.lake import spread
 from hearth.sources.tables import materialize, replace_table
 
 
@@ -23,8 +24,12 @@ class Star:
     dim_state: DataFrame
 
     def joined(self) -> DataFrame:
-        """The fact rejoined to its dimensions, the shared input of every report."""
-        return star.star_join(self.fact, self.dim_region_type, self.dim_region, self.dim_state)
+        """The fact rejoined to its dimensions, the shared input of every report.
+
+        The dimensions are stored first.  The planner then knows their size before it plans the join, and
+        broadcasts small ones instead of shuffling the fact by keys of few values."""
+        region_types, regions, states = (materialize(dim, "dimension") for dim in (self.dim_region_type, self.dim_region, self.dim_state))
+        return star.star_join(self.fact, region_types, regions, states)
 
 
 def build_star(lake: DataFrame, states: DataFrame) -> Star:
@@ -49,8 +54,8 @@ def checkpointed_star(lake: DataFrame, states: DataFrame) -> Star:
     The fact and all three dimensions read the cleaned table, so without this the
     deduplication would run once per branch.  The table is written to the shared
     checkpoint folder, which also cuts the lineage: a lost executor does not
-    recompute the cleaning from the lake."""
-    return star_from_clean(materialize(clean_lake(lake, states), "clean"))
+    recompute the cleaning from the lake.  A small lake is cleaned by all cores."""
+    return star_from_clean(materialize(clean_lake(spread(lake), states), "clean"))
 
 
 MONTHLY_TABLES = ("clean", "fact")
