@@ -27,10 +27,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """Group documents whose texts are the same but for the case of A-Z.
 
     Returns doc_id, keep_id (the largest id of the group, whose row stays), group_size (its
-    number of rows) and kept, one row for each row of `docs`; other columns are ignored,
+    number of rows), kept and text_sha256, one row for each row of `docs`; other columns are ignored,
     whatever their names.  NULL counts as the empty text, and all empty texts are one
     group.  Rows that repeat an id and its text count singly in group_size and stay or go
-    together.  An empty table gives an empty result."""
+    together; rows that share only an id are judged by their own texts.  A row without an id stays only if
+    no row with an id has its text.  An empty table gives an empty result."""
     texts = docs.select(F.col(id_column).alias("doc_id"), normal_text(text_column).alias("text"))
     length = F.octet_length("text").alias("length")
     sizes = materialize(texts.select("doc_id", length, F.xxhash64(F.substring("text", 1, PREFIX_CHARACTERS)).alias("prefix")), "sizes")
@@ -40,22 +41,23 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     left = materialize(shared(shared(sizes, "length"), "length", "prefix").select("doc_id").distinct(), "same-beginnings")
     # Hashes are taken where the texts lie: to bring texts to their ids would move the corpus.
-    whole = materialize(texts.select("doc_id", length, F.unhex(F.sha2("text", 256)).alias("hash")).join(left, "doc_id", "left_semi"), "hashes")
-    groups = whole.groupBy("length", "hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
-    found = whole.distinct().join(groups, ["length", "hash"]).select("doc_id", "keep_id", "group_size")
-    return sizes.join(found, "doc_id", "left").select(
+    hashed = texts.select("doc_id", length, F.unhex(F.sha2("text", 256)).alias("hash"))
+    # Only texts that are left take part in groups; the others have no group to join.
+    open_hash = F.when(F.col("open") | F.col("doc_id").isNull(), F.col("hash")).alias("open_hash")
+    whole = materialize(hashed.join(left.withColumn("open", F.lit(True)), "doc_id", "left").select("doc_id", "length", "hash", open_hash), "hashes")
+    groups = whole.where("open_hash IS NOT NULL").groupBy("length", "open_hash").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
+    return whole.join(groups, ["length", "open_hash"], "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
-        F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+        (F.col("keep_id").isNull() | F.col("keep_id").eqNullSafe(F.col("doc_id"))).alias("kept"),
+        F.lower(F.hex("hash")).alias("text_sha256"),
     )
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duplicates of the `documents` table, with each text's SHA-256 for later look-ups."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    hashes = docs.select("doc_id", F.sha2(normal_text("text"), 256).alias("text_sha256"))
-    return exact_duplicates(docs).join(hashes, "doc_id")
+    return exact_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
 EXACT_DUPLICATES_SQL = """

@@ -4,7 +4,9 @@ Labels say of whole documents whether they are toxic, not which sentence is.  A
 score is the logistic of a sum of weights, for its words and for how they begin (in some
 languages offensive words vary in their endings); a document's is the noisy-or of its sentences':
 the chance that at least one offends.  Fitting that to the labels of documents leads the
-weights to the offending sentences.
+weights to the offending sentences.  A sentence without any word that tells the classes apart takes no part, so that
+a text isn't suspect for its length; labels without a visible reason are left to a chance that all
+documents have alike.
 """
 
 from __future__ import annotations
@@ -50,8 +52,8 @@ def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         yield slots, np.cumsum(new) - 1, row[first] + chunk.first, lambda i, c=chunk, x=spans: c.data[x[0][i] : x[1][i]].tobytes().decode()
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 400, errors: float = 4.5, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
-    """Weights of the slots and the bias of every sentence, from whole texts with their labels.
+def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 400, errors: float = 4.5, penalty: float = 1e-5) -> tuple[np.ndarray, float, float]:
+    """Weights of the slots, the bias of sentences that have one, and that of every document, from whole texts with their labels.
 
     Only slots that tell the classes apart take part: in five documents at least, and more
     than `errors` standard errors from what chance would give.  Labels of one class only teach
@@ -63,7 +65,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 400, errors: float = 4.
         row.append(rows)
         n += len(rows)
     if not n or not 0 < toxic.sum() < len(toxic):
-        return np.zeros(SLOTS, np.float32), -50.0
+        return np.zeros(SLOTS, np.float32), -50.0, -50.0
     slots, sentence, row = np.concatenate(slots, axis=1), np.concatenate(sentence), np.concatenate(row)
     share, known = toxic.mean(), np.zeros(SLOTS, bool)
     for kind in slots:
@@ -74,25 +76,23 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 400, errors: float = 4.
     used = known[slots]
     names, at = np.unique(slots[used], return_inverse=True)
     where = np.broadcast_to(sentence, slots.shape)[used]
-    # Sentences without a feature differ only in number.
-    plain = np.bincount(row, minlength=len(toxic))
     held, where = np.unique(where, return_inverse=True)
-    plain = plain - np.bincount(row[held], minlength=len(toxic))
-    weights, size = np.zeros(len(names) + 1), len(toxic)
-    weights[-1] = -8
+    weights, size = np.zeros(len(names) + 2), len(toxic)
+    weights[-2:] = -8, -4
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        z = weights[-1] + np.bincount(where, weights=weights[at], minlength=len(held))
-        safe = np.bincount(row[held], weights=np.logaddexp(0, z), minlength=size) + plain * np.logaddexp(0, weights[-1])
+        z = weights[-2] + np.bincount(where, weights=weights[at], minlength=len(held))
+        safe = np.bincount(row[held], weights=np.logaddexp(0, z), minlength=size) + np.logaddexp(0, weights[-1])
         pull = np.where(toxic == 1, -1 / np.expm1(np.clip(safe, 1e-9, 500)), 1.0)
         slope = pull[row[held]] / (1 + np.exp(-np.maximum(z, -50)))
-        gradient = np.append(np.bincount(at, weights=slope[where], minlength=len(names)), slope.sum() + (pull * plain).sum() / (1 + np.exp(-weights[-1])))
-        gradient = gradient / size + penalty * np.append(weights[:-1], 0)
+        biases = slope.sum(), pull.sum() / (1 + np.exp(-weights[-1]))
+        gradient = np.append(np.bincount(at, weights=slope[where], minlength=len(names)), biases) / size
+        gradient[:-2] += penalty * weights[:-2]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     table = np.zeros(SLOTS, np.float32)
-    table[names] = weights[:-1]
-    return table, float(weights[-1])
+    table[names] = weights[:-2]
+    return table, float(weights[-2]), float(weights[-1])
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -111,19 +111,21 @@ def fit_model(docs: DataFrame, labels: DataFrame) -> Row:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())])).combine_chunks()
-        table, bias = fit(pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string()), rows["toxic"].to_numpy())
+        table, bias, chance = fit(pa.concat_arrays(rows["text"].chunks) if len(rows) else pa.array([], pa.string()), rows["toxic"].to_numpy())
         slots = np.flatnonzero(table)
-        yield pa.RecordBatch.from_pydict({"slots": pa.array([slots], pa.list_(pa.int64())), "weights": pa.array([table[slots]], pa.list_(pa.float32())), "bias": pa.array([bias])})
+        yield pa.RecordBatch.from_pydict({"slots": pa.array([slots], pa.list_(pa.int64())), "weights": pa.array([table[slots]], pa.list_(pa.float32())), "bias": pa.array([bias]), "chance": pa.array([chance])})
 
     # SAMPLE bounds the ids that are broadcast.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-    return texts.repartition(1).mapInArrow(run, "slots array<long>, weights array<float>, bias double").first() or Row(slots=[], weights=[], bias=-50.0)
+    return texts.repartition(1).mapInArrow(run, "slots array<long>, weights array<float>, bias double, chance double").first() or Row(slots=[], weights=[], bias=-50.0, chance=-50.0)
 
 
 def _sentence_scores(batch: pa.RecordBatch, table: np.ndarray, bias: float) -> Iterator[tuple[np.ndarray, np.ndarray, Callable[[int], str]]]:
     for slots, sentence, row, text in _features(batch["text"]):
         if len(row):
-            yield row, bias + np.bincount(sentence, weights=table[slots].sum(axis=0)), text
+            found = table[slots]
+            told = np.bincount(sentence, weights=found.any(axis=0)) > 0
+            yield row, np.where(told, bias + np.bincount(sentence, weights=found.sum(axis=0)), -np.inf), text
 
 
 def _table(model: Row) -> np.ndarray:
@@ -135,13 +137,13 @@ def _table(model: Row) -> np.ndarray:
 def score_documents(docs: DataFrame, model: Row) -> DataFrame:
     """(doc_id, score): how likely each whole text is toxic, 0 to 1.
 
-    NULL, empty and wordless texts score 0.  One row for each row given; columns other than
+    NULL, empty and wordless texts score as others without a suspicious word.  One row for each row given; columns other than
     doc_id and text are ignored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(model)
         for batch in batches:
-            total = np.zeros(batch.num_rows)
+            total = np.full(batch.num_rows, np.logaddexp(0, model.chance))
             for row, z, _ in _sentence_scores(batch, table, model.bias):
                 total += np.bincount(row, weights=np.logaddexp(0, z), minlength=len(total))
             yield pa.record_batch([batch["doc_id"], pa.array(-np.expm1(-total))], ["doc_id", "score"])

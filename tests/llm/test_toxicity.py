@@ -43,6 +43,13 @@ def test_sentences_and_odd_rows(documents, model):
     assert toxicity.score_documents(documents([]), model).collect() == []
 
 
+def test_length_alone_is_not_toxic(documents, model):
+    rng = random.Random(8)
+    clean = [" ".join(f"word{rng.randrange(300)}" for _ in range(8)) for _ in range(50_000)]
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(documents([(1, ". ".join(clean)), (2, ". ".join([*clean, "an oaf"]))]), model).collect()}
+    assert scores[1] < 0.5 < scores[2]
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     docs = documents([(1, "a b"), (2, "c")])
     model = toxicity.fit_model(docs, spark.createDataFrame([], "doc_id long, toxic int"))
