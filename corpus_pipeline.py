@@ -18,26 +18,28 @@ from hearth.llm.toxicity import fit_model, score_documents
 from hearth.sources.tables import materialize
 
 
-def _those_in(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of `docs` whose ids are in `decisions`, which are stored so that their size is known."""
-    return docs.join(materialize(decisions.select("doc_id"), "decisions"), "doc_id", "left_semi").select(docs.columns)
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of `docs` whose ids are not in `dropped`.
+
+    Dropped ids are far fewer than kept ones.  They are stored, so that the planner knows their size: as
+    long as it can send them to all tasks, texts stay where they are."""
+    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents less likely toxic than not."""
     model = fit_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    toxic = materialize(score_documents(docs, model).where("score >= 0.5").select("doc_id"), "toxic")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, score_documents(docs, model).where("score >= 0.5"))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with the same text, the one with the largest id."""
-    return _those_in(docs, exact_duplicates(docs).where("kept"))
+    return _without(docs, exact_duplicates(docs).where("NOT kept"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest id."""
-    return _those_in(docs, near_duplicates(docs).where("kept"))
+    return _without(docs, near_duplicates(docs).where("NOT kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
