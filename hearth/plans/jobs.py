@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import analytics, audits, constraints, dashboard, history, ingest, markets, models, reports, staging
+from hearth.operators import analytics, audits, constraints, dashboard, history, ingest, markets, models, reports, series, staging
 from hearth.plans import refresh
 from hearth.plans.marts import Star, checkpointed_star
 from hearth.session import pin_utc, run_folder
@@ -466,3 +466,8 @@ def comparable_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seasonal_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale prices and sales of each state by calendar month, against their level of a year."""
     return markets.seasonal_pattern(metro_report_by_id(spark, tables_dir))
+
+
+def complete_weekly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each metro's five measures for every week, with gaps filled from the weeks around them."""
+    return series.complete_weekly_series(metro_report_by_id(spark, tables_dir))
