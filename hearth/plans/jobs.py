@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import analytics, audits, constraints, dashboard, history, ingest, markets, models, reports, series, staging
+from hearth.operators import analytics, audits, constraints, dashboard, history, ingest, markets, models, price_index, reports, series, staging
 from hearth.plans import refresh
 from hearth.plans.marts import Star, checkpointed_star
 from hearth.session import pin_utc, run_folder
@@ -471,3 +471,13 @@ def seasonal_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
 def complete_weekly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each metro's five measures for every week, with gaps filled from the weeks around them."""
     return series.complete_weekly_series(metro_report_by_id(spark, tables_dir))
+
+
+def state_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price index of each state by week, undisturbed by which metros report."""
+    return price_index.state_price_index(metro_report_by_id(spark, tables_dir))
+
+
+def price_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price forecasts of the newest 52 weeks, beside what came and a naive forecast."""
+    return models.price_forecast_backtest(materialize(metro_report_by_id(spark, tables_dir), "metro_report"))
