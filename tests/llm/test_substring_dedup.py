@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hearth.llm import substring_dedup
@@ -37,6 +39,35 @@ def test_equals_search_of_all_windows(documents):
     assert len(found) == len(rows)
 
 
+def test_each_row_of_a_repeated_id_is_cut_by_its_own_text(documents):
+    passage, other = [" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab"]
+    rows = [(1, passage), (2, f"x {passage}"), (2, "short"), (2, f"x {passage}"), (2, f"{other} {passage} y"), (3, other), (None, passage), (None, None)]
+    found = [(r.doc_id, r.n_words, r.n_removed, r.text) for r in substring_dedup.remove_repeats(documents(rows)).collect()]
+    cut = [(1, 60, 0, passage), (2, 61, 60, "x"), (2, 61, 60, "x"), (2, 1, 0, "short"), (2, 121, 60, f"{other} y"), (3, 60, 60, ""), (None, 60, 0, passage), (None, 0, 0, "")]
+    assert sorted(found, key=str) == sorted(cut, key=str)
+
+
+def test_words_with_equal_hashes_are_told_apart():
+    """Thue-Morse words and their mirror images have the same hash."""
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate(str.maketrans("ab", "ba"))
+    mirrored = word.translate(str.maketrans("ab", "ba"))
+    plain = " ".join(f"w{i}" for i in range(49))
+    texts = [f"{plain} {word}", f"{plain} {mirrored}", f"{plain} {word}", f"{plain} {mirrored}"]
+    rows = pa.table({"packed": pa.array([t.encode() for t in texts])})
+    windows = substring_dedup._windows(rows)
+    assert len(set(windows.hashes.tolist())) == 1
+    assert substring_dedup._seen_before(windows, np.array([1, 2, 3, 4])).tolist() == [False, False, True, True]
+    assert len(set(substring_dedup._listed(_strings(texts))["window"].to_pylist())) == 2
+
+
+def _strings(texts):
+    n = len(texts)
+    columns = {name: np.arange(n) for name in ("doc_id", "version", "first")}
+    return pa.table(columns | {"packed": pa.array([t.encode() for t in texts]), "words": pa.nulls(n, pa.int64())})
+
+
 def test_empty_table(documents):
     assert substring_dedup.remove_repeats(documents([])).collect() == []
 
@@ -49,7 +80,7 @@ def test_strings_of_a_passage_in_most_documents_are_spread(documents, monkeypatc
     passage = fresh(70)
     rows = [(i, " ".join(fresh(rng.randrange(40)) + passage[rng.randrange(5) :] + fresh(rng.randrange(40)))) for i in rng.sample(range(1000), 150)]
     docs = documents(rows)
-    runs = substring_dedup._find_runs(docs.select("doc_id", "text"), substring_dedup._frequent_minimisers(docs))
+    runs = substring_dedup._dealt_runs(substring_dedup._texts(docs))
     together = runs.groupBy("minimiser", "part").count().agg(F.max("count")).first()[0]
     assert together < 40 <= runs.groupBy("minimiser").count().agg(F.max("count")).first()[0]
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in substring_dedup.remove_repeats(docs).collect()} == by_search(rows)
