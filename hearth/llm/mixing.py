@@ -35,6 +35,11 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _version() -> Column:
+    """Tells rows apart that share an id, by source and text."""
+    return F.xxhash64(F.col("source").isNull(), F.col("source").cast("string"), "text")
+
+
 def targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], share: float = 1.5, most: float = 2.0) -> dict[str | None, float]:
     """Words to take of each source: `share` times all words, divided by weight, but from no source
     more than `most` times its own words; what that cuts off goes to the others by weight."""
@@ -63,11 +68,12 @@ def _shard_blocks(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tup
 
 
 def _on_line(docs: DataFrame, seed: int) -> DataFrame:
-    """Adds `middle`: where the middle of each document lies on its source's line of words."""
-    docs = docs.withColumn("place", F.xxhash64("doc_id", F.lit(seed))).withColumn("part", F.pmod("place", F.lit(PARTS)))
+    """Adds `middle`: where the middle of each document lies on its source's line of words.  Rows that
+    repeat an id, source and text have one place together, that of the last of them."""
+    docs = docs.withColumn("place", F.xxhash64("doc_id", "version", F.lit(seed))).withColumn("part", F.pmod("place", F.lit(PARTS)))
     before = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = docs.groupBy("source_no", "part").agg(F.sum("size").alias("words")).select("source_no", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
-    inside = Window.partitionBy("source_no", "part").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source_no", "part").orderBy("place", "doc_id", "version").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return docs.withColumn("upto", F.sum("size").over(inside)).join(parts, ["source_no", "part"]).withColumn("middle", F.col("base") + F.col("upto") - F.col("size") / 2)
 
 
@@ -75,17 +81,18 @@ class Mix:
     """A mix of `docs` (doc_id, source, text) by `weights`, a positive number for each source's name.
 
     A source without a weight is left out.  NULL is a source like others; documents without
-    words are never taken.  An id that repeats counts as several documents.  The same
-    input and seed give the same mix.  The sources' names, sizes and weights are kept on the
+    words are never taken.  Rows that share only an id are documents of their own; rows that repeat
+    an id, source and text are taken equally often.  The same input and seed give the same mix.  The sources' names, sizes and weights are kept on the
     driver, as a mix is described by naming each of its sources.
 
-    sizes: (doc_id, source, size), stored.  source_sizes, targets: words of each source,
-    and those to take.  draws: (doc_id, epoch, shard, place), a row for each time that a document is
-    taken; shards are numbered, and place orders a shard."""
+    sizes: (doc_id, version, source, size), a row for each document, stored; version tells documents
+    apart that share an id.  source_sizes, targets: words of each source,
+    and those to take.  draws: (doc_id, version, epoch, shard, place), a row for each time that a
+    document is taken; shards are numbered, and place orders a shard."""
 
     def __init__(self, docs: DataFrame, weights: Mapping[str | None, float] | None = None, share: float = 1.5, most: int = 2, seed: int = 0):
         spark = docs.sparkSession
-        self.sizes = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count("text").alias("size")), "word-counts")
+        self.sizes = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), _version().alias("version"), F.col("source").cast("string").alias("source"), word_count("text").alias("size")), "word-counts")
         self.source_sizes = {r.source: r.size for r in self.sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
         names = sorted(self.source_sizes, key=lambda s: (s is None, s or ""))
         self.weights = default_weights(names) if weights is None else weights
@@ -112,13 +119,14 @@ class Mix:
         named = self.sizes.join(self.sources, self.sizes.source.eqNullSafe(self.sources.source)).drop("source")
         taken = _on_line(named, seed).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(most - 1)))).withColumn("at", F.col("epoch") * F.col("source_size") + F.col("middle"))
         taken = taken.where("size > 0 AND at < target").withColumn("block", F.floor(F.col("at") * F.col("quota") / F.col("target")))
-        self.draws = taken.join(blocks, ["source_no", "block"]).select("doc_id", "epoch", "shard", F.xxhash64("doc_id", "epoch", F.lit(seed + 1)).alias("place"))
+        self.draws = taken.join(blocks, ["source_no", "block"]).select("doc_id", "version", "epoch", "shard", F.xxhash64("doc_id", "version", "epoch", F.lit(seed + 1)).alias("place"))
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` that the mix takes, as often as it takes them, each shard's rows
         together and in its random order."""
-        draws = self.draws.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "place")).alias("__draws"))
-        taken = docs.join(draws, "doc_id").withColumn("__draw", F.explode("__draws"))
+        draws = self.draws.groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version")).agg(F.collect_set(F.struct("shard", "place")).alias("__draws"))
+        same = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (_version() == F.col("__version"))
+        taken = docs.join(draws, same).withColumn("__draw", F.explode("__draws"))
         shard, place = F.col("__draw.shard"), F.col("__draw.place")
         return taken.repartitionByRange(shard, place).sortWithinPartitions(shard, place).select(docs.columns)
 
@@ -131,6 +139,8 @@ def default_weights(names: list[str | None]) -> dict[str | None, float]:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix takes of each row of `documents`, with its source's target."""
     mix = Mix(spark.read.parquet(f"{folder}/documents.parquet"))
-    times = mix.draws.groupBy("doc_id").agg(F.count("*").alias("times"))
-    sizes = mix.sizes.join(mix.sources.select(F.col("source").alias("name"), "source_size", "target"), F.col("source").eqNullSafe(F.col("name"))).join(times, "doc_id", "left")
+    # A document's second time follows its first, so the last one tells their number.
+    times = mix.draws.groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg((F.max("epoch") + 1).alias("times"))
+    sizes = mix.sizes.join(mix.sources.select(F.col("source").alias("name"), "source_size", "target"), F.col("source").eqNullSafe(F.col("name")))
+    sizes = sizes.join(times, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left")
     return sizes.select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"))

@@ -49,6 +49,27 @@ def test_mix(documents, monkeypatch):
     assert Counter(r.doc_id for r in out.collect()) == Counter(d.doc_id for d in draws)
 
 
+def test_rows_that_repeat_an_id(documents):
+    rows = [(i, "w " * 20, "en", "ab"[i % 2]) for i in range(100)]
+    rows += [(1, "own text " * 5, "en", "b"), (1, "own text " * 5, "en", "a"), (7, "w " * 20, "en", "b"), (None, "no id", "en", "a"), (None, "no id", "en", None)]
+    docs = documents(rows)
+    mix = mixing.Mix(docs)
+    given, taken = Counter((r[0], r[1], r[3]) for r in rows), Counter((r.doc_id, r.text, r.source) for r in mix.documents(docs).collect())
+    assert set(taken) <= set(given) and all(n <= 2 * given[key] and n % given[key] == 0 for key, n in taken.items())
+    assert sum(len(text.split()) * n for (_, text, _), n in taken.items()) == pytest.approx(sum(mix.targets.values()), abs=80)
+
+
+def test_words_taken_of_each_document(documents, tmp_path):
+    rows = [(i, "w " * (i % 30), "en", "abc"[i % 3]) for i in range(300)] + [(5, "w " * 9, "en", "a"), (5, "w " * 9, "en", "a"), (6, None, "en", None)]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.mixed_documents(documents([]).sparkSession, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.size) for r in found) == sorted((r[0], len((r[1] or "").split())) for r in rows)
+    assert all(r.taken in (0, r.size, 2 * r.size) and r.target <= 2 * r.source_size for r in found)
+    for source in {r.source_size for r in found}:
+        own = [r for r in found if r.source_size == source]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, abs=40)
+
+
 def test_empty_table(documents):
     mix = mixing.Mix(documents([]))
     assert mix.draws.collect() == [] and mix.documents(documents([])).collect() == []
