@@ -207,14 +207,15 @@ def merged_lake(lake: DataFrame, incoming: DataFrame) -> DataFrame:
     landing, then later lines, then the first row in ascending order of all columns.
     Rows with a NULL key part are all kept.  Only keys that arrive again or are
     stored more than once take part in the ranking; every other stored row passes
-    through an anti join against those keys, which adaptive execution broadcasts when
-    they are few.  So only the four key columns of the lake are shuffled (to find its
-    repeated keys, combined on the map side), never its full rows."""
+    through an anti join against those keys.  They are stored first, so that the planner knows
+    whether they are few enough to broadcast; then only the four key columns of the lake are shuffled.
+    If they aren't, its rows with a key are shuffled once for both joins."""
     keyed_in = incoming.where(~_has_null_key())
-    repeated = lake.where(~_has_null_key()).groupBy(*FEED_KEY).count().where(F.col("count") > 1)
-    contested = keyed_in.select(*FEED_KEY).unionByName(repeated.select(*FEED_KEY)).distinct()
-    untouched = lake.join(contested, FEED_KEY, "left_anti").select(*FEED_COLUMNS)
-    touched = lake.join(contested, FEED_KEY, "left_semi").select(
+    keyed = lake.where(~_has_null_key())
+    repeated = keyed.groupBy(*FEED_KEY).count().where(F.col("count") > 1)
+    contested = materialize(keyed_in.select(*FEED_KEY).unionByName(repeated.select(*FEED_KEY)).distinct(), "contested_keys")
+    untouched = keyed.join(contested, FEED_KEY, "left_anti").select(*FEED_COLUMNS)
+    touched = keyed.join(contested, FEED_KEY, "left_semi").select(
         *FEED_COLUMNS,
         F.lit(0).alias("_from_file"),
         F.lit(None).cast("timestamp").alias("_landed_at"),
@@ -242,8 +243,8 @@ def merged_lake(lake: DataFrame, incoming: DataFrame) -> DataFrame:
         .where(F.col("_rank") == 1)
         .select(*FEED_COLUMNS)
     )
-    keyless_in = incoming.where(_has_null_key()).select(*FEED_COLUMNS)
-    return untouched.unionByName(winners).unionByName(keyless_in)
+    keyless = [rows.where(_has_null_key()).select(*FEED_COLUMNS) for rows in (lake, incoming)]
+    return untouched.unionByName(winners).unionByName(keyless[0]).unionByName(keyless[1])
 
 
 def upsert_lake(spark: SparkSession, lines: DataFrame, lake_path: str) -> DataFrame:
