@@ -104,30 +104,30 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     chunks = texts.mapInArrow(_parse(longest), "lang string, chunk string, last boolean, n long")
     chunks = materialize(chunks.groupBy("lang", "chunk", "last").agg(F.sum("n").alias("n")), "chunks")
+    # Each table is sent to the workers once, not again with every later one.
     share, tables = docs.sparkSession.sparkContext.broadcast, []
     for length in range(1, longest + 1):
-        known = share(tables)
+        known = tuple(tables)
 
         def count(batches: Iterator[pa.RecordBatch], length: int = length, known=known) -> Iterator[pa.RecordBatch]:
             def each() -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 for batch in batches:
                     n = batch["n"].to_numpy()
-                    for _, row, found in _found(batch, known.value, longest, length):
+                    for _, row, found in _found(batch, [table.value for table in known], longest, length):
                         at, keys = found[-1]
                         yield keys, n[row[at]]
 
             return summed(each())
 
         keys = chunks.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        tables = [*tables, flags(keys.where(F.col("n") >= least))]
-    known = share(tables)
+        tables.append(share(flags(keys.where(F.col("n") >= least))))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, langs = batch["n"].to_numpy(), batch["lang"].dictionary_encode()
             lang = langs.indices.to_numpy()
             total = np.zeros(len(langs.dictionary), np.int64)
-            for chunk, row, found in _found(batch, known.value, longest, longest):
+            for chunk, row, found in _found(batch, [table.value for table in tables], longest, longest):
                 for length, (at, _) in enumerate(found, 1):
                     phrases = joined(chunk, at, at + length).dictionary_encode()
                     # A phrase of two languages counts for each.
