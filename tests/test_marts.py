@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from hearth.operators import staging
 from hearth.operators.staging import clean, clean_lake, standardize
 from hearth.plans.marts import checkpointed_star
 from hearth.schema import FEED_COLUMNS, FEED_SCHEMA, STATES_SCHEMA
@@ -34,3 +35,14 @@ def test_rows_that_tie_are_told_apart_by_their_decimals(spark):
     found = clean_lake(lake, states)
     assert sorted((float(r.median_sale_price), r.active_listings, r.median_sale_price_yoy) for r in found.collect()) == [(1.0, 5, 2), (9.0, 6, None)]
     assert found.exceptAll(clean(standardize(lake), states)).isEmpty()
+
+
+def test_only_rows_that_share_their_key_are_compared(spark, monkeypatch):
+    compared, first = [], staging._first_rows
+    monkeypatch.setattr(staging, "_first_rows", lambda rows, keys: compared.append(rows.count()) or first(rows, keys))
+    # NULL is equal to NULL in a key: the first two rows share theirs, the others have their own.
+    lake = _lake(spark, {}, {"region_id": 2}, {"active_listings": 6}, {"active_listings": 7, "duration": "4 weeks"}, {"active_listings": 7})
+    states = spark.createDataFrame([], STATES_SCHEMA)
+    found, want = checkpointed_star(lake, states).clean, clean(standardize(lake), states)
+    assert compared == [2]
+    assert found.count() == 4 and found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
