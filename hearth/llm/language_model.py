@@ -1,34 +1,39 @@
-"""Scores texts by a word n-gram model whose counts lie in a log-frequency Bloom filter.
+"""Scores texts by a word n-gram model whose counts lie in log-frequency Bloom filters.
 
-The filter holds a count as its logarithm: an n-gram seen often is stored at level 1, 2, and so on up to its own.  A
+A filter holds a count as its logarithm: an n-gram seen often is stored at level 1, 2, and so on up to its own.  A
 probability comes from asking for one level after another until one is missing.
 
-Every worker gets the filter, so its size must not follow the corpus.  An n-gram belongs to the model if
-it makes up one in SHARE of all training tokens or more; so there are at most SHARE of each length, whatever is
-read.  Words that are frequent for their length travel along with exact counts, which together take
+Every n-gram of up to ORDER words is counted, those seen once too.  The model of a small corpus is one filter that all
+workers hold.  A larger one is cut into slices by key, each with a filter of its own, so that no worker holds more than
+one of them.  Then texts are dealt into blocks; each block sends its distinct n-grams to their slices, and their levels
+come back in the same order.
+
+Words that are frequent for their length travel along with exact counts, which together take
 FREQUENT_BYTES at most.  The counts of all other words are joined to the texts that have them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.llm.ngrams import flags, joined, levels, run_keys, summed
+from hearth.llm.ngrams import KEY_BITS, joined, run_keys, summed
 from hearth.llm.words import Words, mixed, words
 from hearth.sources.tables import materialize
 
 ORDER = 3
-SHARE = 1 << 21
+#: The n-grams of so many training tokens are held in one filter.
+WHOLE = 1 << 20
+#: N-grams that a slice is made of, or asked for, at once; and the text of a block.
+SLICE, BLOCK_BYTES = 1 << 23, 1 << 23
 FREQUENT_BYTES = 1 << 26
 #: Each level stands for BASE times the count of the one below, and has so many flags for an n-gram.
 BASE, FLAGS = 1.5, 6
@@ -41,12 +46,6 @@ CHUNK_BYTES = 1 << 20
 END = np.uint64(0x5851F42D4C957F2D)
 
 
-def _with_ends(chunk: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's words and its end, and for each where its text stops."""
-    sizes = np.diff(chunk.bounds) + 1
-    return np.insert(chunk.hashes(fold_case=True), chunk.bounds[1:], END), np.repeat(np.cumsum(sizes), sizes)
-
-
 def _spelled(chunk: Words) -> pa.Array:
     at = np.arange(len(chunk.starts))
     return joined(chunk, at, at + 1)
@@ -62,12 +61,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array([""] if ends else [], pa.string()), pa.array([ends] if ends else [], pa.int64())], ["word", "n"])
 
 
-def _word_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in words(batch["word"]):
-            hashes = np.full(len(chunk), END)
-            hashes[np.diff(chunk.bounds) > 0] = chunk.hashes(fold_case=True)
-            yield pa.record_batch([pa.array(run_keys(hashes, 1))], ["key"])
+def _run_ends(chunk: Words) -> list[np.ndarray]:
+    """For each length up to ORDER, the tokens that n-grams of the texts end with.  A text's end is its last token."""
+    sizes = np.diff(chunk.bounds) + 1
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return [np.flatnonzero(place >= length - 1) for length in range(1, ORDER + 1)]
+
+
+def _keys(chunk: Words) -> np.ndarray:
+    """Keys of the same n-grams."""
+    hashes = np.insert(chunk.hashes(fold_case=True), chunk.bounds[1:], END)
+    return np.concatenate([run_keys(hashes, length)[ends - length + 1] for length, ends in enumerate(_run_ends(chunk), 1)])
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = (_keys(chunk) for batch in batches for chunk in words(batch["text"], chunk_bytes=CHUNK_BYTES))
+    return summed((keys, np.ones(len(keys), np.int64)) for keys in found)
 
 
 @dataclass
@@ -77,82 +86,162 @@ class Filter:
     bits: np.ndarray
     least: float
 
+    @classmethod
+    def of(cls, keys: np.ndarray, n: np.ndarray, least: float) -> Filter:
+        top = np.floor(np.log(np.maximum(n / least, 1.0)) / log(BASE)).astype(np.int64) + 1
+        flags = np.zeros(8 * (int(top.sum() * FLAGS / log(2)) // 8 + 1), bool)
+        for level in range(1, int(top.max(initial=0)) + 1):
+            spread = _spread(keys[top >= level], level)
+            for number in range(FLAGS):
+                flags[_places(spread, number, len(flags))] = True
+        return cls(np.packbits(flags, bitorder="little"), least)
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each n-gram, 0 if it isn't in the filter."""
+        levels, asked = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+        level = 0
+        while len(asked):
+            level += 1
+            spread = _spread(keys[asked], level)
+            for number in range(FLAGS):
+                at = _places(spread, number, 8 * len(self.bits))
+                found = (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                asked, spread = asked[found], spread[found]
+            levels[asked] = level
+        return levels
+
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """About how often each n-gram was seen, 0 if it isn't in the filter."""
         known, place = np.unique(keys, return_inverse=True)
-        level, asked = np.zeros(len(known), np.int64), np.arange(len(known))
-        while len(asked):
-            for number in range(FLAGS):
-                at = _places(known[asked], level[asked] + 1, number, 64 * len(self.bits))
-                asked = asked[(self.bits[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)]
-            level[asked] += 1
-        return np.where(level > 0, self.least * BASE ** (level - 0.5), 0.0)[place]
+        return sizes(self.least)[self.levels(known)][place]
+
 
+def sizes(least: float) -> np.ndarray:
+    """The count that each level stands for: the middle of the whole numbers it may be."""
+    bounds = np.ceil(least * BASE ** np.arange(100))
+    return np.append(0.0, np.sqrt(bounds[:-1] * (bounds[1:] - 1)))
 
-def _places(keys: np.ndarray, level: np.ndarray, number: int, size: int) -> np.ndarray:
-    step = (level * FLAGS + number).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed(keys.astype(np.uint64) + step) % np.uint64(size)).astype(np.int64)
+
+def _spread(keys: np.ndarray, level: int) -> np.ndarray:
+    return mixed(keys.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+
+
+def _places(spread: np.ndarray, number: int, size: int) -> np.ndarray:
+    # Both halves of a hash make all of its places; size is below 2 ** 32.
+    low = np.uint64(0xFFFFFFFF)
+    return (((spread + np.uint64(number) * (spread >> np.uint64(32) | np.uint64(1))) & low) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
 
 
 def build_filter(grams: DataFrame, least: float) -> Filter:
-    """A filter of the n-grams in `grams` (key, n), all of which have `least` occurrences or more."""
-    level = F.floor(F.log(F.greatest(F.col("n") / least, F.lit(1.0))) / log(BASE)) + 1
-    grams = materialize(grams.select("key", level.alias("level")), "levels")
-    stored = grams.agg(F.sum("level")).first()[0] or 0
-    slots = max(1, int(stored * FLAGS / log(2)) // 64 + 1)
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, top = batch["key"].to_numpy(), batch["level"].to_numpy()
-            for level in range(1, int(top.max(initial=0)) + 1):
-                own = keys[top >= level]
-                at = np.concatenate([_places(own, np.full(len(own), level), number, 64 * slots) for number in range(FLAGS)])
-                yield pa.record_batch([pa.array(at)], ["place"])
-
-    found = grams.mapInArrow(places, "place long").groupBy(F.shiftright("place", 6).alias("slot"))
-    rows = found.agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits")).toArrow()
-    bits = np.zeros(slots, np.uint64)
-    bits[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return Filter(bits, least)
+    """One filter of the n-grams in `grams` (key, n), all of which have `least` occurrences or more.
+
+    For tables that one worker can hold; see `build_slices` for others."""
+    rows = grams.select("key", "n").toArrow()
+    return Filter.of(rows["key"].to_numpy(), rows["n"].to_numpy(), least)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """32-bit numbers by the place of their bytes, as the upper bytes of small ones compress well."""
+    return values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0] for x in column]
+
+
+def _unpacked_keys(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.cumsum(steps, dtype=np.uint32) for steps in _unpacked(column)]
+
+
+@dataclass
+class Slices:
+    """How keys are dealt: by their upper bits to 2 ** `upper` slices, in which the next `lower` bits, at most 32, tell them apart."""
+
+    upper: int
+    lower: int
+
+    @classmethod
+    def of(cls, runs: int) -> Slices:
+        """For so many n-grams.  Keys have as many bits as make it unlikely, at under 1 in 100, that a new one is taken for a known one."""
+        upper = max(8, (runs // SLICE).bit_length())
+        return cls(upper, min(KEY_BITS, runs.bit_length() + 7) - upper)
+
+    def cut(self, keys: np.ndarray) -> np.ndarray:
+        return keys >> (KEY_BITS - self.upper - self.lower)
+
+    def deal(self, keys: np.ndarray) -> tuple[np.ndarray, list[slice], pa.Array]:
+        """The slices that have any of the sorted keys, which cut() returned; where those of each are; and the steps from key to key."""
+        bounds = np.searchsorted(keys, np.arange((1 << self.upper) + 1) << self.lower)
+        used = np.flatnonzero(np.diff(bounds))
+        steps = np.diff(keys, prepend=0)
+        steps[bounds[used]] = keys[bounds[used]] & ((1 << self.lower) - 1)
+        parts = [slice(*x) for x in zip(bounds[used].tolist(), bounds[used + 1].tolist())]
+        return used, parts, pa.array([_packed(steps[x]) for x in parts], pa.binary())
+
+
+def build_slices(texts: DataFrame, slices: Slices) -> DataFrame:
+    """(slice, bits): filters of all n-grams of `texts` (text)."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _count_runs(batches):
+            n = batch["n"].to_numpy()
+            used, parts, keys = slices.deal(slices.cut(batch["key"].to_numpy()))
+            yield pa.record_batch([pa.array(used), keys, pa.array([_packed(n[x]) for x in parts], pa.binary())], ["slice", "keys", "n"])
+
+    def build(rows: pa.Table) -> pa.Table:
+        keys, n = np.concatenate(_unpacked_keys(rows["keys"])), np.concatenate(_unpacked(rows["n"]))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        own = Filter.of(keys[first], np.add.reduceat(n[order].astype(np.int64), first), 1.0)
+        return pa.table({"slice": rows["slice"][:1], "bits": pa.array([own.bits.tobytes()], pa.binary())})
+
+    dealt = texts.select("text").mapInArrow(deal, "slice long, keys binary, n binary")
+    return materialize(dealt.groupBy("slice").applyInArrow(build, "slice long, bits binary"), "slices")
 
 
 @dataclass
 class Model:
     """vocabulary: word and n of all training tokens, of which there are `tokens` in `words` kinds.
-    frequent and counts are the most frequent of them; weights are those of pairs and of longer n-grams."""
+    frequent and counts are the most frequent of them; weights are those of pairs and of longer n-grams.
+    N-grams are in `filter` or, if there are too many for one, in the table `slices` of filters for keys as `dealt`."""
 
-    vocabulary: DataFrame
+    vocabulary: DataFrame | None
     tokens: int
     words: int
     frequent: pa.Array
     counts: np.ndarray
-    filter: Filter
+    filter: Filter | None
+    slices: DataFrame | None = None
+    dealt: Slices | None = None
     weights: tuple[float, ...] = (0.0,) * (ORDER - 1)
 
     def base(self, n):
         """The share of a word that was seen n times, a number, array or column."""
         return (n + 0.5) / (self.tokens + 0.5 * (self.words + 1))
 
-    def estimates(self, chunk: Words) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    def estimates(self, chunk: Words, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """Of each token of the texts, ends included: its row, its exact count (-1 if it isn't a frequent word), and for
-        each length from 2 on whether its context is known and what share of that it follows."""
+        each length from 2 on whether its context is known and what share of that it follows.
+
+        seen: how often each n-gram was seen, in the order of `_keys`; if not given, the filter is asked."""
         place = pc.index_in(_spelled(chunk), value_set=self.frequent).fill_null(len(self.counts)).to_numpy()
         end = pc.index_in(pa.array([""], pa.large_string()), value_set=self.frequent)[0].as_py()
         exact = np.append(self.counts, -1)[np.insert(place, chunk.bounds[1:], len(self.counts) if end is None else end)]
-        hashes, stop = _with_ends(chunk)
-        sizes = np.diff(chunk.bounds) + 1
-        row, first = np.repeat(np.arange(len(chunk)), sizes), stop - np.repeat(sizes, sizes)
-        before, shares = np.maximum(exact, 0).astype(float), []
-        for length in range(2, ORDER + 1):
-            keys, seen = run_keys(hashes, length), np.zeros(len(hashes))
-            at = np.arange(length - 1, len(hashes))
-            at = at[(at - length + 1 >= first[at]) & (before[at - 1] > 0)]
-            seen[at] = self.filter.counts(keys[at - length + 1])
-            context = np.zeros(len(hashes))
+        if seen is None:
+            seen = self.filter.counts(_keys(chunk))
+        before, shares = np.zeros(0), []
+        for length, at in enumerate(_run_ends(chunk), 1):
+            own = np.zeros(len(exact))
+            own[at], seen = seen[: len(at)], seen[len(at) :]
+            if length == 1:
+                before = np.where(exact >= 0, exact, own)
+                continue
+            context = np.zeros(len(exact))
             context[at] = before[at - 1]
-            shares.append((context > 0, np.minimum(1.0, seen / np.maximum(context, 1e-9))))
-            before = seen
-        return row, exact, shares
+            shares.append((context > 0, np.minimum(1.0, own / np.maximum(context, 1e-9))))
+            before = own
+        return np.repeat(np.arange(len(chunk)), np.diff(chunk.bounds) + 1), exact, shares
 
 
 def mix(shares: list[tuple[np.ndarray, np.ndarray]], weights: tuple[float, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,34 +255,18 @@ def mix(shares: list[tuple[np.ndarray, np.ndarray]], weights: tuple[float, ...])
 
 def train(docs: DataFrame) -> Model:
     """A model of all texts in `docs` (doc_id, text)."""
-    spark = docs.sparkSession
     vocabulary = docs.select("text").mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     vocabulary = materialize(vocabulary, "vocabulary")
     tokens, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # Words that pass have less than FREQUENT_BYTES together, as `tokens` is the sum of all n.
     frequent = vocabulary.where(F.col("n").cast("double") * FREQUENT_BYTES >= (F.octet_length("word") + 16.0) * tokens).toArrow().combine_chunks()
-    least = max(1.0, tokens / SHARE)
+    model = Model(vocabulary, tokens, kinds, pa.array(frequent["word"].to_pylist(), pa.large_string()), frequent["n"].to_numpy(), None)
     counted = docs.where(~_tuning()).select("text")
-    share = spark.sparkContext.broadcast
-    tables = [flags(vocabulary.where(F.col("n") >= least).select("word").mapInArrow(_word_keys, "key long"))]
-    grams = None
-    for length in range(2, ORDER + 1):
-        known = share(tables)
-
-        def count(batches: Iterator[pa.RecordBatch], length: int = length, known=known) -> Iterator[pa.RecordBatch]:
-            def each() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-                for batch in batches:
-                    for chunk in words(batch["text"], chunk_bytes=CHUNK_BYTES):
-                        *_, (inside, keys) = levels(*_with_ends(chunk), known.value, length)
-                        yield keys[inside], np.ones(np.count_nonzero(inside), np.int64)
-
-            return summed(each())
-
-        found = counted.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        found = materialize(found, "ngrams")
-        tables = [*tables, flags(found)]
-        grams = found if grams is None else grams.union(found)
-    model = Model(vocabulary, tokens, kinds, pa.array(frequent["word"].to_pylist(), pa.large_string()), frequent["n"].to_numpy(), build_filter(grams, least))
+    if tokens <= WHOLE:
+        model.filter = build_filter(counted.mapInArrow(_count_runs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), 1.0)
+    else:
+        model.dealt = Slices.of(ORDER * tokens)
+        model.slices = build_slices(counted, model.dealt)
     model.weights = _fit_weights(docs.where(_tuning()), model)
     return model
 
@@ -205,58 +278,105 @@ def _tuning() -> Column:
 def _fit_weights(docs: DataFrame, model: Model) -> tuple[float, ...]:
     """The weights under which documents that no n-gram was counted in are likeliest."""
     choices = np.stack([x.ravel() for x in np.meshgrid(*[WEIGHTS] * (ORDER - 1), indexing="ij")], axis=1)
-    shared = docs.sparkSession.sparkContext.broadcast(_local(model))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(choices))
-        for batch in batches:
-            for chunk in words(batch["text"], chunk_bytes=CHUNK_BYTES):
-                _, exact, shares = shared.value.estimates(chunk)
-                base = shared.value.base(np.maximum(exact, 0))
-                for i, weights in enumerate(choices.tolist()):
-                    above, rest = mix(shares, weights)
-                    total[i] += np.log(above + rest * base).sum()
-        yield pa.record_batch([pa.array(np.arange(len(choices))), pa.array(total)], ["choice", "total"])
-
-    rows = docs.select("text").mapInArrow(run, "choice long, total double").groupBy("choice").agg(F.sum("total").alias("total")).collect()
+
+    def total(model: Model, batch: pa.RecordBatch, chunk: Words, seen: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        _, exact, shares = model.estimates(chunk, seen)
+        base = model.base(np.maximum(exact, 0))
+        sums = []
+        for weights in choices.tolist():
+            above, rest = mix(shares, weights)
+            sums.append(np.log(above + rest * base).sum())
+        yield pa.record_batch([pa.array(np.arange(len(choices))), pa.array(sums, pa.float64())], ["choice", "total"])
+
+    found = _with_counts(docs.select("text"), model, total, T.StructType.fromDDL("choice long, total double"))
+    rows = found.groupBy("choice").agg(F.sum("total").alias("total")).collect()
     return tuple(choices[min(rows, key=lambda r: (-r.total, r.choice)).choice].tolist()) if rows else model.weights
 
 
 def _local(model: Model) -> Model:
-    """What workers need of a model: all but the table of its vocabulary."""
-    return Model(None, model.tokens, model.words, model.frequent, model.counts, model.filter, model.weights)
-
-
-def _score(shared: Broadcast):
+    """What workers need of a model: all but its tables."""
+    return Model(None, model.tokens, model.words, model.frequent, model.counts, model.filter, weights=model.weights)
+
+
+def _with_counts(texts: DataFrame, model: Model, step: Callable[..., Iterator[pa.RecordBatch]], schema: T.StructType) -> DataFrame:
+    """The rows that `step` makes of all `texts`.  It gets the model without its tables, a batch of rows, the words of some of them,
+    and how often their n-grams were seen, as Model.estimates takes it."""
+    shared = texts.sparkSession.sparkContext.broadcast(_local(model))
+    if model.filter is not None:
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk in words(batch["text"], chunk_bytes=CHUNK_BYTES):
+                    yield from step(shared.value, batch, chunk, None)
+
+        return texts.mapInArrow(run, schema)
+    slices, names = model.dealt, [f.name for f in schema]
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = size // BLOCK_BYTES + 1
+    # A slice that is asked for more than it was made of is copied, and each copy answers some of the blocks.
+    copies = size // (SLICE << slices.upper) + 1
+    content = [c for c in texts.columns if c != "row"]
+    texts = texts.withColumn("block", F.pmod(F.xxhash64(*content), F.lit(blocks)))
+
+    def ask(rows: pa.Table) -> pa.Table:
+        keys = [slices.cut(_keys(chunk)) for chunk in words(rows["text"].combine_chunks(), chunk_bytes=CHUNK_BYTES)]
+        keys = np.sort(np.concatenate(keys))
+        used, _, keys = slices.deal(keys[np.append(True, keys[1:] != keys[:-1])])
+        block = np.full(len(used), rows["block"][0].as_py())
+        return pa.table({"slice": used, "copy": block % copies, "block": block, "keys": keys})
+
+    def answer(asked: pa.Table, filters: pa.Table) -> pa.Table:
+        keys = _unpacked_keys(asked["keys"])
+        ends = np.cumsum([0, *map(len, keys)])
+        levels = np.zeros(ends[-1], np.uint8)
+        if len(keys) and filters.num_rows:
+            levels = Filter(np.frombuffer(filters["bits"][0].as_buffer(), np.uint8), 1.0).levels(np.concatenate(keys))
+        return pa.table({"slice": asked["slice"], "block": asked["block"], "levels": pa.array([levels[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())})
+
+    def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        (batch,) = rows.combine_chunks().to_batches()
+        chunks = list(words(batch["text"], chunk_bytes=CHUNK_BYTES))
+        keys = [slices.cut(_keys(chunk)) for chunk in chunks]
+        levels = np.frombuffer(b"".join(answers.sort_by("slice")["levels"].to_pylist()), np.uint8)
+        # The order of a block's distinct keys doesn't depend on that of its rows.
+        levels = levels[np.unique(np.concatenate(keys), return_inverse=True)[1]]
+        found, ends = [], np.cumsum([0, *map(len, keys)])
+        for i, chunk in enumerate(chunks):
+            found += step(shared.value, batch, chunk, sizes(1.0)[levels[ends[i] : ends[i + 1]]])
+        return pa.Table.from_batches(found).select(names)
+
+    filters = model.slices.withColumn("copy", F.explode(F.expr(f"sequence(0L, {copies - 1}L)")))
+    asked = texts.groupBy("block").applyInArrow(ask, "slice long, copy long, block long, keys binary")
+    answers = asked.groupBy("slice", "copy").cogroup(filters.groupBy("slice", "copy")).applyInArrow(answer, "slice long, block long, levels binary")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+
+
+def _score(model: Model, batch: pa.RecordBatch, chunk: Words, seen: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """For each text one row without a word, which sums up its frequent tokens, and a row for each other token,
     whose share is still to be joined: with a share of p it has the probability above + rest * p."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            for chunk in words(batch["text"], chunk_bytes=CHUNK_BYTES):
-                row, exact, shares = model.estimates(chunk)
-                above, rest = mix(shares, model.weights)
-                known, base = exact >= 0, model.base(np.maximum(exact, 0))
-                own = batch.slice(chunk.first, len(chunk))
-                sums = {"n_known": np.bincount(row[known], minlength=len(chunk))}
-                for name, value in (("base_score", base), ("score", above + rest * base)):
-                    sums[name] = np.bincount(row[known], np.log10(value[known]), len(chunk))
-                yield _batch({"row": own["row"], "given": own["given"], "n": np.bincount(row, minlength=len(chunk)), **sums}, batch["given"].type)
-                # Token i of a row r is word i - r, as r ends stand before it; a text's last token is its end.
-                at = np.flatnonzero(~known)
-                is_end = np.append(row[1:] != row[:-1], True)[at]
-                at, ends = at[~is_end], at[is_end]
-                word = pa.concat_arrays([joined(chunk, at - row[at], at - row[at] + 1).cast(pa.string()), pa.array([""] * len(ends), pa.string())])
-                at = np.append(at, ends)
-                yield _batch({"row": own["row"].take(pa.array(row[at])), "word": word, "above": above[at], "rest": rest[at]}, batch["given"].type)
-
-    return run
+    row, exact, shares = model.estimates(chunk, seen)
+    above, rest = mix(shares, model.weights)
+    known, base = exact >= 0, model.base(np.maximum(exact, 0))
+    own = batch.slice(chunk.first, len(chunk))
+    sums = {"n_known": np.bincount(row[known], minlength=len(chunk))}
+    for name, value in (("base_score", base), ("score", above + rest * base)):
+        sums[name] = np.bincount(row[known], np.log10(value[known]), len(chunk))
+    yield _batch({"row": own["row"], "given": own["given"], "n": np.bincount(row, minlength=len(chunk)), **sums}, batch["given"].type)
+    # Token i of a row r is word i - r, as r ends stand before it; a text's last token is its end.
+    at = np.flatnonzero(~known)
+    is_end = np.append(row[1:] != row[:-1], True)[at]
+    at, ends = at[~is_end], at[is_end]
+    word = pa.concat_arrays([joined(chunk, at - row[at], at - row[at] + 1).cast(pa.string()), pa.array([""] * len(ends), pa.string())])
+    at = np.append(at, ends)
+    others = pa.table([row[at], word, above[at], rest[at]], ["at", "word", "above", "rest"])
+    others = others.group_by(others.column_names).aggregate([([], "count_all")]).combine_chunks()
+    others = {name: others[name].combine_chunks() for name in others.column_names}
+    yield _batch({"row": own["row"].take(others.pop("at")), "times": others.pop("count_all"), **others}, batch["given"].type)
 
 
 def _batch(columns: dict, given: pa.DataType) -> pa.RecordBatch:
     """A batch with all columns of _score, NULL where they aren't given."""
-    types = {"row": pa.int64(), "given": given, "n": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64(), "word": pa.string(), "above": pa.float64(), "rest": pa.float64()}
+    types = {"row": pa.int64(), "given": given, "n": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64(), "word": pa.string(), "above": pa.float64(), "rest": pa.float64(), "times": pa.int64()}
     rows = len(columns["row"])
     return pa.record_batch([columns[c] if isinstance(columns.get(c), pa.Array) else pa.array(columns[c], t) if c in columns else pa.nulls(rows, t) for c, t in types.items()], list(types))
 
@@ -269,12 +389,11 @@ def score_documents(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc
     in all text) and score (by the model).  NULL and blank texts have one token, their end.
     Rows that repeat are scored singly.  Without training text all tokens have a share of 1."""
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("given"), "text")
-    numbers = T.StructType.fromDDL("n long, n_known long, base_score double, score double, word string, above double, rest double")
+    numbers = T.StructType.fromDDL("n long, n_known long, base_score double, score double, word string, above double, rest double, times long")
     schema = T.StructType([*[T.StructField(f.name, f.dataType) for f in texts.select("row", "given").schema], *numbers])
     # Stored, as row numbers must not change between the two uses.
-    parts = materialize(texts.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(_local(model))), schema), "parts")
-    others = parts.where("word IS NOT NULL").groupBy("row", "word", "above", "rest").agg(F.count("*").alias("times"))
-    others = others.join(model.vocabulary, "word", "left")
+    parts = materialize(_with_counts(texts, model, _score, schema), "parts")
+    others = parts.where("word IS NOT NULL").select("row", "word", "above", "rest", "times").join(model.vocabulary, "word", "left")
     base = model.base(F.coalesce("n", F.lit(0)))
     others = others.groupBy("row").agg(
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),

@@ -94,3 +94,26 @@ def test_odd_texts(documents):
     nothing = language_model.train(documents([]))
     assert [(r.n_known, r.base_score, r.score) for r in language_model.score_documents(documents([(1, "a b")]), nothing).collect()] == [(0, 0, 0)]
     assert language_model.score_documents(documents([]), model).collect() == []
+
+
+def test_a_model_in_slices_knows_every_run_of_words(spark, documents, monkeypatch):
+    rng = np.random.default_rng(3)
+    # Invented texts of rare words, each of which is in the corpus once or twice.
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 3000, 60)) for _ in range(400)]
+    rows = [*enumerate(texts + texts[:100]), (900, None), (901, "")]
+    fresh = [" ".join(rng.permutation(x.split())) for x in texts[:100]]
+    found = []
+    for whole in (1 << 20, 100):
+        monkeypatch.setattr(language_model, "WHOLE", whole)
+        monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
+        model = language_model.train(documents(rows))
+        assert (model.filter is None) == (whole == 100)
+        model.weights = (0.25, 0.5)
+        found.append({r.doc_id: r for r in language_model.score_documents(documents([*rows, *enumerate(fresh, 1000)]), model).collect()})
+    one, sliced = found
+    assert one.keys() == sliced.keys() and len(one) == 602
+    for i, r in one.items():
+        assert sliced[i][:4] == pytest.approx(r[:4]) and sliced[i].score == pytest.approx(r.score, abs=12)
+    # What stands in the corpus is likelier than its words in disorder, though no run of them is frequent.
+    gains = [sliced[i].score - sliced[1000 + i].score for i in range(100)]
+    assert np.mean(np.array(gains) > 20) > 0.95
