@@ -44,8 +44,10 @@ def _piece_ends(chunk: Words) -> np.ndarray:
     if not len(chunk.starts):
         return chunk.starts
     piece = np.cumsum(_BREAK[chunk.data])[chunk.starts]
-    cuts = np.union1d(np.flatnonzero(piece[1:] != piece[:-1]) + 1, chunk.bounds[1:])
-    return cuts[np.searchsorted(cuts, np.arange(len(piece)), "right")]
+    cut = np.append(False, np.append(piece[1:] != piece[:-1], True))
+    cut[chunk.bounds[1:]] = True
+    cuts = np.flatnonzero(cut)
+    return np.repeat(cuts, np.diff(cuts, prepend=0))
 
 
 def _parse(longest: int):
@@ -62,7 +64,9 @@ def _parse(longest: int):
                 row = np.repeat(np.arange(len(chunk)), np.diff(chunk.bounds))
                 trigger = np.flatnonzero(run_hashes(chunk.hashes(fold_case=True), overlap) % np.uint64(CHUNK_WORDS) == 0)
                 trigger = trigger[trigger + overlap <= chunk.bounds[row[trigger] + 1]]
-                begin = np.unique(np.concatenate((chunk.bounds[:-1][np.diff(chunk.bounds) > 0], trigger)))
+                begins = np.zeros(len(row), bool)
+                begins[chunk.bounds[:-1][np.diff(chunk.bounds) > 0]] = begins[trigger] = True
+                begin = np.flatnonzero(begins)
                 following = np.append(begin[1:], chunk.bounds[-1])
                 last = following == chunk.bounds[row[begin] + 1]
                 after = np.where(_piece_ends(chunk) == np.arange(1, len(row) + 1), 10, 32).astype(np.uint8)
