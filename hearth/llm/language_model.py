@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.llm.ngrams import KEY_BITS, joined, run_keys, summed
+from hearth.llm.ngrams import KEY_BITS, SUMMED, joined, run_keys
 from hearth.llm.words import Words, mixed, words
 from hearth.sources.tables import materialize
 
@@ -75,8 +75,24 @@ def _keys(chunk: Words) -> np.ndarray:
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = (_keys(chunk) for batch in batches for chunk in words(batch["text"], chunk_bytes=CHUNK_BYTES))
-    return summed((keys, np.ones(len(keys), np.int64)) for keys in found)
+    """(key, n), each key once for about SUMMED n-grams and in ascending order."""
+
+    def total(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(waiting))
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return pa.record_batch([pa.array(keys[first]), pa.array(np.diff(first, append=len(keys)))], ["key", "n"])
+
+    waiting, size = [], 0
+    for batch in batches:
+        for chunk in words(batch["text"], chunk_bytes=CHUNK_BYTES):
+            # Every text has its end, so there are keys.
+            waiting.append(_keys(chunk))
+            size += len(waiting[-1])
+            if size >= SUMMED:
+                yield total(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield total(waiting)
 
 
 @dataclass
@@ -91,9 +107,8 @@ class Filter:
         top = np.floor(np.log(np.maximum(n / least, 1.0)) / log(BASE)).astype(np.int64) + 1
         flags = np.zeros(8 * (int(top.sum() * FLAGS / log(2)) // 8 + 1), bool)
         for level in range(1, int(top.max(initial=0)) + 1):
-            spread = _spread(keys[top >= level], level)
-            for number in range(FLAGS):
-                flags[_places(spread, number, len(flags))] = True
+            for at in _places(keys[top >= level], level, len(flags)):
+                flags[at] = True
         return cls(np.packbits(flags, bitorder="little"), least)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
@@ -102,11 +117,10 @@ class Filter:
         level = 0
         while len(asked):
             level += 1
-            spread = _spread(keys[asked], level)
-            for number in range(FLAGS):
-                at = _places(spread, number, 8 * len(self.bits))
-                found = (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-                asked, spread = asked[found], spread[found]
+            found = np.ones(len(asked), np.uint8)
+            for at in _places(keys[asked], level, 8 * len(self.bits)):
+                found &= self.bits[at >> 3] >> (at & 7).astype(np.uint8)
+            asked = asked[found.astype(bool)]
             levels[asked] = level
         return levels
 
@@ -122,14 +136,14 @@ def sizes(least: float) -> np.ndarray:
     return np.append(0.0, np.sqrt(bounds[:-1] * (bounds[1:] - 1)))
 
 
-def _spread(keys: np.ndarray, level: int) -> np.ndarray:
-    return mixed(keys.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-
-
-def _places(spread: np.ndarray, number: int, size: int) -> np.ndarray:
-    # Both halves of a hash make all of its places; size is below 2 ** 32.
-    low = np.uint64(0xFFFFFFFF)
-    return (((spread + np.uint64(number) * (spread >> np.uint64(32) | np.uint64(1))) & low) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
+def _places(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    """The flags of each key at a level, one after another; size is below 2 ** 32."""
+    spread = mixed(keys.astype(np.uint64) + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+    # Both halves of a hash make all of its places.
+    place, step = spread.astype(np.uint32), (spread >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    for _ in range(FLAGS):
+        yield (place.astype(np.uint64) * np.uint64(size) >> np.uint64(32)).view(np.int64)
+        place += step
 
 
 def build_filter(grams: DataFrame, least: float) -> Filter:
@@ -190,10 +204,11 @@ def build_slices(texts: DataFrame, slices: Slices) -> DataFrame:
 
     def build(rows: pa.Table) -> pa.Table:
         keys, n = np.concatenate(_unpacked_keys(rows["keys"])), np.concatenate(_unpacked(rows["n"]))
-        order = np.argsort(keys)
-        keys = keys[order]
+        # Both have 32 bits, so they are sorted as one number.
+        both = np.sort(keys.astype(np.uint64) << np.uint64(32) | n)
+        keys, n = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        own = Filter.of(keys[first], np.add.reduceat(n[order].astype(np.int64), first), 1.0)
+        own = Filter.of(keys[first], np.add.reduceat(n, first), 1.0)
         return pa.table({"slice": rows["slice"][:1], "bits": pa.array([own.bits.tobytes()], pa.binary())})
 
     dealt = texts.select("text").mapInArrow(deal, "slice long, keys binary, n binary")
@@ -339,10 +354,13 @@ def _with_counts(texts: DataFrame, model: Model, step: Callable[..., Iterator[pa
         keys = [slices.cut(_keys(chunk)) for chunk in chunks]
         levels = np.frombuffer(b"".join(answers.sort_by("slice")["levels"].to_pylist()), np.uint8)
         # The order of a block's distinct keys doesn't depend on that of its rows.
-        levels = levels[np.unique(np.concatenate(keys), return_inverse=True)[1]]
+        order = np.argsort(every := np.concatenate(keys))
+        every = every[order]
+        seen = np.empty(len(every), np.uint8)
+        seen[order] = levels[np.cumsum(np.append(False, every[1:] != every[:-1]))]
         found, ends = [], np.cumsum([0, *map(len, keys)])
         for i, chunk in enumerate(chunks):
-            found += step(shared.value, batch, chunk, sizes(1.0)[levels[ends[i] : ends[i + 1]]])
+            found += step(shared.value, batch, chunk, sizes(1.0)[seen[ends[i] : ends[i + 1]]])
         return pa.Table.from_batches(found).select(names)
 
     filters = model.slices.withColumn("copy", F.explode(F.expr(f"sequence(0L, {copies - 1}L)")))
