@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import ingest, reports, star
-from hearth.operators.staging import clean_lake, standardize
+from hearth.operators.staging import standardize
 from hearth.plans.marts import (
     Star,
-    build_star,
     by_month,
     checkpointed_star,
+    clean_months,
     read_star_table,
     report_frames,
     star_from_clean,
@@ -26,7 +26,14 @@ from hearth.plans.marts import (
 )
 from hearth.schema import FEED_COLUMNS
 from hearth.sources.feed import read_feed
-from hearth.sources.lake import consolidated_layout, publish_consolidated, read_consolidated, read_lake, with_period_month
+from hearth.sources.lake import (
+    consolidated_layout,
+    months_together,
+    publish_consolidated,
+    read_consolidated,
+    read_lake,
+    with_period_month,
+)
 from hearth.sources.tables import finish_swap, materialize, path_exists, replace_table
 
 REPORT_NAMES = ["peak_report_1w", "peak_report_4w", "peak_report_12w", "average_report_1w"]
@@ -49,7 +56,7 @@ def in_months(months: list) -> Column:
 
 def write_report(df: DataFrame, path: str) -> DataFrame:
     """Replace a report table in full, partitioned by the month of `period_begin`."""
-    stored = replace_table(df.withColumn("period_month", _month()), path, partition_by=["period_month"])
+    stored = replace_table(months_together(df.withColumn("period_month", _month())), path, partition_by=["period_month"])
     return stored.drop("period_month")
 
 
@@ -61,7 +68,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 def rebuild_marts(spark: SparkSession, lake_path: str, states: DataFrame, root: str) -> dict[str, DataFrame]:
     """Publish the lake and rebuild the cleaned data, star schema and reports in full."""
     publish_consolidated(read_lake(spark, lake_path), f"{root}/consolidated")
-    model = write_star(build_star(read_consolidated(spark, f"{root}/consolidated"), states), root)
+    model = write_star(read_consolidated(spark, f"{root}/consolidated"), states, root)
     return {name: write_report(df, f"{root}/{name}") for name, df in report_frames(model).items()}
 
 
@@ -191,7 +198,7 @@ def refresh_reports_incremental(
     months, runs = rebuilds.open()
     if months:
         for name, df in report_frames(_stored_star(spark, root)).items():
-            overwrite_months(df.withColumn("period_month", _month()), f"{root}/{name}", months)
+            overwrite_months(months_together(df.withColumn("period_month", _month())), f"{root}/{name}", months)
     rebuilds.finish(*runs)
     return read_report(spark, f"{root}/average_report_1w")
 
@@ -201,7 +208,7 @@ def _rebuild_months(spark: SparkSession, lake_path: str, states: DataFrame, root
     lake = with_period_month(read_lake(spark, lake_path)).where(in_months(months))
     overwrite_months(consolidated_layout(lake), f"{root}/consolidated", months)
     published = spark.read.parquet(f"{root}/consolidated").where(in_months(months))
-    overwrite_months(by_month(clean_lake(published.select(*FEED_COLUMNS), states)), f"{root}/clean", months)
+    overwrite_months(clean_months(published.select(*FEED_COLUMNS), states), f"{root}/clean", months)
     cleaned = spark.read.parquet(f"{root}/clean").where(in_months(months))
     overwrite_months(by_month(star.fact(cleaned.drop("period_month"))), f"{root}/fact", months)
 
