@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.operators import reports
-from hearth.operators.staging import clean_lake
-from hearth.plans.marts import Star, star_from_clean
+from hearth.plans.marts import Star, clean_months, star_from_clean
 from hearth.plans.refresh import DIMENSION_KEYS, changed_keys, in_months, overwrite_months
 from hearth.schema import FEED_COLUMNS, FEED_SCHEMA
 from hearth.session import pin_utc
-from hearth.sources.lake import with_period_month
+from hearth.sources.lake import months_together, with_period_month
 from hearth.sources.tables import path_exists, replace_table
 
 RECEIVED_SCHEMA = T.StructType([*FEED_SCHEMA, T.StructField("period_month", T.DateType()), T.StructField("batch", T.LongType())])
@@ -42,14 +41,14 @@ def stream_average_report(spark: SparkSession, lake_files: str, states: DataFram
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # Stored by month, so that a batch reads what was received for its own months only.
-        landed = with_period_month(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+        landed = months_together(with_period_month(batch)).withColumn("batch", F.lit(batch_id).cast("long"))
         landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period_month", "batch").parquet(received)
         # One value per calendar month, so the list stays small whatever the batch size.
         touched = [r[0] for r in batch.select(_month().alias("m")).distinct().collect()]
         if not touched:
             return
         rows = spark.read.schema(RECEIVED_SCHEMA).parquet(received).where(in_months(touched))
-        overwrite_months(clean_lake(rows.select(*FEED_COLUMNS), states).withColumn("period_month", _month()), clean_path, touched)
+        overwrite_months(clean_months(rows.select(*FEED_COLUMNS), states), clean_path, touched)
 
         model: Star = star_from_clean(spark.read.parquet(clean_path).drop("period_month"))
         months = set(touched)
@@ -62,7 +61,7 @@ def stream_average_report(spark: SparkSession, lake_files: str, states: DataFram
             else:
                 months |= {r[0] for r in model.fact.select(_month().alias("m")).distinct().collect()}
         report = reports.average_report(model.joined()).withColumn("period_month", _month())
-        overwrite_months(report, report_path, sorted(months, key=lambda m: (m is None, m)))
+        overwrite_months(months_together(report), report_path, sorted(months, key=lambda m: (m is None, m)))
         for dim in DIMENSION_KEYS:
             replace_table(getattr(model, dim), f"{root}/{dim}")
 
